@@ -22,23 +22,29 @@ from pyspark.sql import functions as F
 SIDES = ("Blue", "Red")
 
 
-def game_sheets(rows: DataFrame) -> DataFrame:
-    """One row per game: row count (repeats included), distinct entries, unknown flag.
-
-    ``rows`` has ``gameid, league, side, result, ord, champion_idx``; a null
-    ``champion_idx`` marks a name that did not encode.
-    """
-    entry = F.struct(
+def entry_struct() -> Column:
+    """One player row as a sortable struct; roster order comes first."""
+    return F.struct(
         F.col("ord").alias("ord"),
         F.col("league").alias("league"),
         F.col("side").alias("side"),
         F.col("result").cast("int").alias("result"),
         F.col("champion_idx").alias("champion_idx"),
     )
+
+
+def game_sheets(rows: DataFrame, extra_aggs=()) -> DataFrame:
+    """One row per game: row count (repeats included), distinct entries, unknown flag.
+
+    ``rows`` has ``gameid, league, side, result, ord, champion_idx``; a null
+    ``champion_idx`` marks a name that did not encode. ``extra_aggs`` are
+    further aggregate columns computed in the same pass.
+    """
     return rows.groupBy("gameid").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.array_sort(F.collect_set(entry)).alias("entries"),
+        F.array_sort(F.collect_set(entry_struct())).alias("entries"),
         F.max(F.col("champion_idx").isNull()).alias("has_unknown"),
+        *extra_aggs,
     )
 
 
@@ -59,14 +65,13 @@ def _roster(side: str, league: Column, result: Column) -> Column:
     return F.transform(members, lambda e: e["champion_idx"])
 
 
-def pair_sides(sheets: DataFrame) -> DataFrame:
-    """Pair Blue and Red teams of each game that share the league and the winner.
+def team_pairs() -> Column:
+    """All (league, blue_result, red_result) pairs of Blue and Red teams that agree.
 
-    Games with an unknown champion are left out. Returns the match rows
-    ``gameid, league, result, Blue_champions, Red_champions, result_binary``.
+    Two teams pair when they share the league and name the same winner.
     """
     blue, red = _teams("Blue"), _teams("Red")
-    pairs = F.flatten(
+    return F.flatten(
         F.transform(
             blue,
             lambda b: F.transform(
@@ -82,7 +87,24 @@ def pair_sides(sheets: DataFrame) -> DataFrame:
             ),
         )
     )
-    paired = sheets.where(~F.col("has_unknown")).select("gameid", "entries", F.explode(pairs).alias("p"))
+
+
+def full_rosters(pairs: Column, size: int = 5) -> Column:
+    """True when every pair in ``pairs`` has two rosters of exactly ``size`` entries."""
+    return F.forall(
+        pairs,
+        lambda p: (F.size(_roster("Blue", p["league"], p["blue_result"])) == size)
+        & (F.size(_roster("Red", p["league"], p["red_result"])) == size),
+    )
+
+
+def pair_sides(sheets: DataFrame) -> DataFrame:
+    """Pair Blue and Red teams of each game that share the league and the winner.
+
+    Games with an unknown champion are left out. Returns the match rows
+    ``gameid, league, result, Blue_champions, Red_champions, result_binary``.
+    """
+    paired = sheets.where(~F.col("has_unknown")).select("gameid", "entries", F.explode(team_pairs()).alias("p"))
     league, blue_result, red_result = F.col("p.league"), F.col("p.blue_result"), F.col("p.red_result")
     winner = F.when(blue_result == 1, F.lit("Blue")).otherwise(F.lit("Red"))
     return paired.select(
