@@ -52,3 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas UDFs and ``mapInPandas`` kernels live in this package, so executors
+    need it; the package folder is zipped and added with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="draftwise-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "draftwise"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="draftwise"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
