@@ -43,6 +43,24 @@ def pro_common_rows(raw: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
+def ladder_rows_as_common(
+    rows: DataFrame, vocab: DataFrame, aliases: DataFrame, league_tag: str = DEFAULT_LEAGUE_TAG, keep_region: bool = False
+) -> DataFrame:
+    """Already de-duplicated ladder rows, alias-normalised and encoded, in the common shape."""
+    rows = encode_champions(normalize_aliases(rows, aliases), vocab)
+    cols = [
+        F.col("matchID").alias("gameid"),
+        F.lit(league_tag).alias("league"),
+        side_of_team("teamID").alias("side"),
+        F.col("result").cast("int").alias("result"),
+        F.col("participantId").alias("ord"),
+        "champion_idx",
+    ]
+    if keep_region:
+        cols.append("region")
+    return rows.select(*cols)
+
+
 def ladder_common_rows(
     raw: DataFrame,
     vocab: DataFrame,
@@ -63,18 +81,7 @@ def ladder_common_rows(
     rows = latest_rows(
         rows.select("matchID", "region", "participantId", "teamID", "champion", "result", "ingested_at")
     )
-    rows = encode_champions(normalize_aliases(rows, aliases), vocab)
-    cols = [
-        F.col("matchID").alias("gameid"),
-        F.lit(league_tag).alias("league"),
-        side_of_team("teamID").alias("side"),
-        F.col("result").cast("int").alias("result"),
-        F.col("participantId").alias("ord"),
-        "champion_idx",
-    ]
-    if keep_region:
-        cols.append("region")
-    return rows.select(*cols)
+    return ladder_rows_as_common(rows, vocab, aliases, league_tag, keep_region)
 
 
 # ---------------------------------------------------------------- match tables

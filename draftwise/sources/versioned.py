@@ -35,15 +35,29 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
+    def has(self, version: int) -> bool:
+        return self._fs.exists(self._Path(f"{self.path}/v={int(version)}"))
+
+    def at_or_before(self, version: int) -> int | None:
+        """The newest version number not above ``version``."""
+        older = [v for v in self.versions() if v <= version]
+        return older[-1] if older else None
+
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no version of {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        version = (self.latest() or 0) + 1
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: the next one) and return its number.
+
+        A published version is never rewritten: writing a version that already
+        exists leaves it as it is, which makes replays of the same step no-ops.
+        """
+        version = (self.latest() or 0) + 1 if version is None else int(version)
+        if self.has(version):
+            return version
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(staging)
         if not self._fs.rename(self._Path(staging), self._Path(f"{self.path}/v={version}")):
