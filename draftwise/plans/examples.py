@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from draftwise.functions.hashing import hex_prefix_bucket, md5_order_key
 from draftwise.operators.positions import exact_positions
-from draftwise.plans.datasets import BUCKET_DIGITS, DATASET_SQL, build_dataset, save_dataset
+from draftwise.plans.datasets import DATASET_SQL, build_dataset, save_dataset
 from draftwise.session import scratch_path
 from draftwise.sources.splits import SPLITS, check_split, read_split
 
 BATCH_SIZE = 12
 EPOCHS = 100
+# Buckets per epoch for the epoch orders: 16**3, so the bucket-size table has
+# at most epochs x 4096 rows whatever the split size.
+EPOCH_BUCKET_DIGITS = 3
 ROSTER_SIZE = 5
 
 
@@ -93,7 +96,7 @@ def epoch_batches_from(
     ordered = exact_positions(
         keyed,
         order_cols=["_key", "gameid", "league"],
-        bucket_col=hex_prefix_bucket(F.col("_key"), BUCKET_DIGITS - 2),
+        bucket_col=hex_prefix_bucket(F.col("_key"), EPOCH_BUCKET_DIGITS),
         group_cols=["epoch"],
     )
     return ordered.select(
