@@ -33,14 +33,15 @@ def entry_struct() -> Column:
     )
 
 
-def game_sheets(rows: DataFrame, extra_aggs=()) -> DataFrame:
+def game_sheets(rows: DataFrame, extra_aggs=(), keys=("gameid",)) -> DataFrame:
     """One row per game: row count (repeats included), distinct entries, unknown flag.
 
     ``rows`` has ``gameid, league, side, result, ord, champion_idx``; a null
     ``champion_idx`` marks a name that did not encode. ``extra_aggs`` are
-    further aggregate columns computed in the same pass.
+    further aggregate columns computed in the same pass; ``keys`` identify a
+    game (for example gameid and region when several crawls are combined).
     """
-    return rows.groupBy("gameid").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set(entry_struct())).alias("entries"),
         F.max(F.col("champion_idx").isNull()).alias("has_unknown"),
@@ -98,17 +99,20 @@ def full_rosters(pairs: Column, size: int = 5) -> Column:
     )
 
 
-def pair_sides(sheets: DataFrame) -> DataFrame:
+def pair_sides(sheets: DataFrame, extra_keys=()) -> DataFrame:
     """Pair Blue and Red teams of each game that share the league and the winner.
 
     Games with an unknown champion are left out. Returns the match rows
     ``gameid, league, result, Blue_champions, Red_champions, result_binary``.
     """
-    paired = sheets.where(~F.col("has_unknown")).select("gameid", "entries", F.explode(team_pairs()).alias("p"))
+    paired = sheets.where(~F.col("has_unknown")).select(
+        "gameid", *extra_keys, "entries", F.explode(team_pairs()).alias("p")
+    )
     league, blue_result, red_result = F.col("p.league"), F.col("p.blue_result"), F.col("p.red_result")
     winner = F.when(blue_result == 1, F.lit("Blue")).otherwise(F.lit("Red"))
     return paired.select(
         "gameid",
+        *extra_keys,
         league.alias("league"),
         winner.alias("result"),
         _roster("Blue", league, blue_result).alias("Blue_champions"),
@@ -117,7 +121,11 @@ def pair_sides(sheets: DataFrame) -> DataFrame:
     )
 
 
-def assemble_matches(rows: DataFrame) -> DataFrame:
-    """Player rows in the common shape to match rows (see the module notes)."""
-    return pair_sides(game_sheets(rows))
+def assemble_matches(rows: DataFrame, extra_keys=()) -> DataFrame:
+    """Player rows in the common shape to match rows (see the module notes).
+
+    ``extra_keys`` are further columns that identify a game besides gameid;
+    they are kept in the output after gameid.
+    """
+    return pair_sides(game_sheets(rows, keys=("gameid", *extra_keys)), extra_keys)
 

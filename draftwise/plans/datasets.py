@@ -79,7 +79,8 @@ def ladder_common_rows(
         rows = rows.where(F.col("region") == F.lit(check_region(region)))
     rows = rows.where(F.col("teamID").isNotNull() & F.col("result").isNotNull())
     rows = latest_rows(
-        rows.select("matchID", "region", "participantId", "teamID", "champion", "result", "ingested_at")
+        rows.select("matchID", "region", "participantId", "teamID", "champion", "result", "ingested_at"),
+        keys=("matchID", "region", "participantId") if keep_region else ("matchID", "participantId"),
     )
     return ladder_rows_as_common(rows, vocab, aliases, league_tag, keep_region)
 
@@ -119,15 +120,31 @@ def ladder_matches(
     )
 
 
+def ladder_matches_by_region(
+    raw: DataFrame, vocab: DataFrame, aliases: DataFrame, regions=REGIONS, league_tag: str = DEFAULT_LEAGUE_TAG
+) -> DataFrame:
+    """Ladder match rows of several regions in one pass, with a region column.
+
+    A game is identified by (gameid, region), so the result equals running
+    ``ladder_matches`` once per region, at the cost of one scan and one shuffle.
+    """
+    for r in regions:
+        check_region(r)
+    rows = raw.where(F.col("region").isin(*regions))
+    common = ladder_common_rows(rows, vocab, aliases, None, league_tag, keep_region=True)
+    return assemble_matches(common, extra_keys=("region",))
+
+
 def union_regions(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
     """Professional matches plus the ladder matches of every region, with a source column."""
-    parts = [pro_matches(spark, root).withColumn("source", F.lit("pro"))]
-    for region in regions:
-        parts.append(ladder_matches(spark, root, region).withColumn("source", F.lit(region)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("source", *MATCH_COLUMNS)
+    pro = pro_matches(spark, root).withColumn("source", F.lit("pro"))
+    ladder = ladder_matches_by_region(
+        read_table(spark, root, "ladder_player_rows"),
+        read_table(spark, root, "champion_vocab"),
+        read_table(spark, root, "champion_aliases"),
+        regions,
+    ).withColumnRenamed("region", "source")
+    return pro.select("source", *MATCH_COLUMNS).unionByName(ladder.select("source", *MATCH_COLUMNS))
 
 
 def all_matches(spark: SparkSession, root: str, region: str = "europe") -> DataFrame:

@@ -26,5 +26,6 @@ def test_build_dataset(spark):
     assert_same_as_sql(D.build_dataset(spark, tables_dir("sf0.01")), D.DATASET_SQL, "sf0.01")
 
 
-def test_union_regions(spark):
-    assert_same_as_sql(D.union_regions(spark, tables_dir("sf0.001")), D.UNION_REGIONS_SQL, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_union_regions(spark, scale):
+    assert_same_as_sql(D.union_regions(spark, tables_dir(scale)), D.UNION_REGIONS_SQL, scale)
