@@ -193,6 +193,12 @@ def save_dataset(spark: SparkSession, root: str, path: str, seed=0) -> str:
     return write_splits(build_dataset(spark, root, seed), path)
 
 
+def write_matches(matches: DataFrame, path: str) -> str:
+    """Write a match table, replacing earlier output at ``path``."""
+    matches.write.mode("overwrite").parquet(path)
+    return path
+
+
 def shuffle_matches(spark: SparkSession, root: str, seed=0) -> DataFrame:
     """Every match with its position in the seeded shuffle."""
     return shuffle_positions(all_matches(spark, root), seed).select("gameid", "league", "pos")

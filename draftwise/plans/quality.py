@@ -146,6 +146,36 @@ def write_quarantine(spark: SparkSession, root: str, clean_path: str, quarantine
     raw.join(bad, "gameid", "inner").write.mode("overwrite").parquet(quarantine_path)
 
 
+def game_problems(sheets: DataFrame, keys=("gameid",)) -> DataFrame:
+    """Games that produce no match row, with the reason: an unknown name or no agreeing teams."""
+    problem = F.when(F.col("has_unknown"), F.lit("unknown_champion")).when(
+        F.size(team_pairs()) == 0, F.lit("winner")
+    )
+    return sheets.select(*keys, problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def pro_match_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Professional games left out of the match table because of unknown names or winners."""
+    from draftwise.plans.datasets import pro_game_sheets
+
+    return game_problems(pro_game_sheets(spark, root))
+
+
+def ladder_match_problems(spark: SparkSession, root: str, region: str = "europe") -> DataFrame:
+    """Ladder games of one region left out of the match table, with the reason."""
+    from draftwise.operators.matches import game_sheets
+    from draftwise.plans.datasets import ladder_common_rows
+
+    check_region(region)
+    rows = ladder_common_rows(
+        read_table(spark, root, "ladder_player_rows"),
+        read_table(spark, root, "champion_vocab"),
+        read_table(spark, root, "champion_aliases"),
+        region,
+    )
+    return game_problems(game_sheets(rows))
+
+
 def validate_rosters(spark: SparkSession, root: str) -> DataFrame:
     """Matches whose rosters cannot become examples: wrong size, null entry, repeated champion."""
     m = all_matches(spark, root)

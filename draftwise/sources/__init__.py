@@ -2,7 +2,7 @@
 
 from draftwise.sources.tables import read_table
 from draftwise.sources.pro import PRO_COLUMNS, scan_pro_rows, read_pro_csv
-from draftwise.sources.ladder import REGIONS, check_region, scan_ladder_rows
+from draftwise.sources.ladder import REGIONS, check_region, read_ladder_csv, scan_ladder_rows
 from draftwise.sources.splits import SPLITS, check_split, write_splits, read_split
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "REGIONS",
     "check_region",
     "scan_ladder_rows",
+    "read_ladder_csv",
     "SPLITS",
     "check_split",
     "write_splits",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Regions with a ladder crawl.
@@ -44,3 +44,44 @@ def scan_ladder_rows(raw: DataFrame, region: str, league_tag: str = DEFAULT_LEAG
         F.col("result").cast("boolean").alias("won"),
         F.col("participantId"),
     )
+
+
+# Declared types of the ladder crawl columns the jobs use.
+LADDER_COLUMNS: dict[str, str] = {
+    "matchID": "string",
+    "region": "string",
+    "participantId": "int",
+    "teamID": "int",
+    "summonerName": "string",
+    "tier": "string",
+    "champion": "string",
+    "result": "boolean",
+    "gameCreation": "timestamp_ntz",
+    "gameDuration": "int",
+    "ingested_at": "timestamp_ntz",
+}
+
+
+def read_ladder_csv(spark: SparkSession, folder: str, region: str) -> DataFrame:
+    """Read one region's crawl, ``<folder>/<region>.csv``, checking the region first.
+
+    Columns are read as text and cast by name (no schema-inference pass);
+    columns missing from the file come back null, and a result written as
+    0/1 or true/false both become booleans.
+    """
+    check_region(region)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(f"{folder.rstrip('/')}/{region}.csv")
+    cols = []
+    for name, typ in LADDER_COLUMNS.items():
+        if name not in raw.columns:
+            cols.append(F.lit(None).cast(typ).alias(name))
+        elif name == "result":
+            text = F.lower(F.trim(F.col(name)))
+            as_int = text.try_cast("int") if hasattr(text, "try_cast") else None
+            won = F.when(text.isin("true", "false"), text == "true").otherwise(as_int != 0)
+            cols.append(won.alias(name))
+        else:
+            cols.append(F.col(name).cast(typ).alias(name))
+    if "region" not in raw.columns:
+        cols[1] = F.lit(region).alias("region")
+    return raw.select(*cols)

@@ -150,3 +150,36 @@ def test_tie_predicts_red(spark):
     df = spark.createDataFrame([(0.0, 1)], "z double, y int")
     r = df.select((F.col("z") > 0).cast("int").alias("p"), logistic_loss("z", "y").alias("l")).first()
     assert r.p == 0 and r.l == pytest.approx(0.6931471805599453)
+
+
+def test_ladder_csv_reads_by_name_and_checks_the_region(spark, tmp_path):
+    from draftwise.sources.ladder import read_ladder_csv
+
+    (tmp_path / "kr.csv").write_text(
+        "teamID,champion,matchID,result,participantId,ingested_at,gameCreation\n"
+        "100,DoRlum,KRS_1,1,1,2026-01-05 01:00:00,2026-01-05 00:20:00\n"
+        "200,Kagri,KRS_1,False,6,2026-01-05 01:00:00,2026-01-05 00:20:00\n"
+    )
+    rows = read_ladder_csv(spark, str(tmp_path), "kr").collect()
+    assert [(r.matchID, r.region, r.teamID, r.result) for r in rows] == [("KRS_1", "kr", 100, True), ("KRS_1", "kr", 200, False)]
+    with pytest.raises(ValueError):
+        read_ladder_csv(spark, str(tmp_path), "KR")
+
+
+def test_problem_reports_name_the_reason(spark, tmp_path):
+    bad_name = _game("GU", ["no such champion"] + _names(range(1, 5)), _names(range(5, 10)), 1)
+    both = _game("GW", _names(range(5)), _names(range(5, 10)), 1, 1)
+    good = _game("GG", _names(range(5)), _names(range(5, 10)), 0)
+    root = _write_tables(spark, tmp_path, bad_name + both + good)
+    got = {r.gameid: r.problem for r in Q.pro_match_problems(spark, root).collect()}
+    assert got == {"GU": "unknown_champion", "GW": "winner"}
+
+
+def test_quarantine_writes_clean_and_quarantined_tables(spark, tmp_path):
+    bad = _game("GW", _names(range(5)), _names(range(5, 10)), 1, 1)
+    good = _game("GG", _names(range(5)), _names(range(5, 10)), 0)
+    root = _write_tables(spark, tmp_path / "in", bad + good)
+    Q.write_quarantine(spark, root, str(tmp_path / "clean"), str(tmp_path / "held"))
+    assert [r.gameid for r in spark.read.parquet(str(tmp_path / "clean")).collect()] == ["GG"]
+    held = spark.read.parquet(str(tmp_path / "held")).collect()
+    assert {r.gameid for r in held} == {"GW"} and len(held) == 12 and {r.reason for r in held} == {"winner"}
