@@ -182,6 +182,43 @@ def filtered_champion_stats(
     return stats.select("champion", "games", "wins", "win_rate", (F.col("games") / F.col("_games")).alias("pick_rate"))
 
 
+def champion_side_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each champion's picks and wins on the Blue and on the Red side, with its side split."""
+    raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
+    picks = pro_picks(raw, vocab, extra=("side",)).where(F.col("side").isin("Blue", "Red"))
+    stats = _win_stats(picks, ["champion", "side"])
+    share = F.col("games") / F.sum("games").over(Window.partitionBy("champion"))
+    return stats.select("champion", "side", "games", "wins", "win_rate", share.alias("side_share"))
+
+
+FORM_GAMES = 10
+
+
+def player_form(spark: SparkSession, root: str, games: int = FORM_GAMES) -> DataFrame:
+    """Each professional player's win rate over their last ``games`` games, after every game.
+
+    A window per player ordered by date (ties by gameid) with a frame of the
+    last ``games`` rows; the frame is bounded, so a prolific player costs time
+    in one task but never memory.
+    """
+    raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
+    picks = pro_picks(raw, vocab, extra=("playername", "date")).where(F.col("playername").isNotNull())
+    per_game = picks.groupBy("playername", "gameid").agg(
+        F.min("date").alias("date"), F.max((F.col("result") == 1).cast("int")).alias("won")
+    )
+    w = Window.partitionBy("playername").orderBy("date", "gameid")
+    frame = w.rowsBetween(-(games - 1), 0)
+    return per_game.select(
+        "playername",
+        "gameid",
+        "date",
+        F.row_number().over(w).cast("bigint").alias("game_number"),
+        F.count(F.lit(1)).over(frame).alias("window_games"),
+        F.sum("won").over(frame).cast("bigint").alias("window_wins"),
+        (F.sum("won").over(frame) / F.count(F.lit(1)).over(frame)).alias("form"),
+    )
+
+
 # ---------------------------------------------------------------- ladder
 
 
@@ -358,3 +395,25 @@ WITH d AS (
 SELECT region, day, count(*) AS rows, count(*) FILTER (WHERE delay > 3600) AS late_rows, max(delay) AS max_delay_s
 FROM d GROUP BY region, day
 """
+
+# Picks and wins per champion and side.
+SIDE_STATS_SQL = f"""
+WITH c AS (
+  SELECT champion, side, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins
+  FROM {_picks_sql()} WHERE side IN ('Blue', 'Red') GROUP BY champion, side)
+SELECT champion, side, games, wins, wins / games AS win_rate, games / sum(games) OVER (PARTITION BY champion) AS side_share
+FROM c
+"""
+
+# Rolling ten-game form of every player.
+PLAYER_FORM_SQL = f"""
+WITH g AS (
+  SELECT playername, gameid, min(date) AS date, max(CAST(result = 1 AS INTEGER)) AS won
+  FROM {_picks_sql()} WHERE playername IS NOT NULL GROUP BY playername, gameid)
+SELECT playername, gameid, date,
+       row_number() OVER (PARTITION BY playername ORDER BY date, gameid) AS game_number,
+       count(*) OVER w AS window_games, CAST(sum(won) OVER w AS BIGINT) AS window_wins,
+       sum(won) OVER w / count(*) OVER w AS form
+FROM g
+WINDOW w AS (PARTITION BY playername ORDER BY date, gameid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

@@ -17,6 +17,8 @@ CASES = [
     (S.filtered_champion_stats, S.FILTERED_STATS_SQL),
     (S.ladder_tier_stats, S.LADDER_TIER_STATS_SQL),
     (S.late_arrivals, S.LATE_ARRIVALS_SQL),
+    (S.champion_side_stats, S.SIDE_STATS_SQL),
+    (S.player_form, S.PLAYER_FORM_SQL),
 ]
 
 
