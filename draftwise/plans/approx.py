@@ -90,7 +90,7 @@ def approx_pick_rate_sample(spark: SparkSession, root: str, fraction: float = 0.
     return out.select("champion", (F.col("_n") / F.col("_games")).alias("approx_pick_rate"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 # Exact ladder top ten per region.
 TOP_CHAMPIONS_SQL = """

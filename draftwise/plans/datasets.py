@@ -210,7 +210,7 @@ def pro_game_sheets(spark: SparkSession, root: str) -> DataFrame:
     return game_sheets(pro_common_rows(raw, read_table(spark, root, "champion_vocab")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 # Professional match rows over the raw tables, as plain SQL.
 PRO_MATCHES_SQL = """

@@ -116,7 +116,7 @@ def epoch_batches(
     return epoch_batches_from(train, seed, epochs, batch_size)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 # Valid training examples.
 TRAINING_EXAMPLES_SQL = f"""

@@ -88,7 +88,7 @@ def duplicate_drafts_by_kind(spark: SparkSession, root: str) -> DataFrame:
     return totals.select(F.explode(F.array(*kinds)).alias("k")).select("k.kind", "k.games")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 _KEYED = f"""
 SELECT *, array_to_string(list_sort(Blue_champions || Red_champions), '-') AS pk,

@@ -238,7 +238,7 @@ def vocabulary_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 COMPLETE_PRO_ROW = """gameid IS NOT NULL AND league IS NOT NULL AND side IS NOT NULL
   AND position IS NOT NULL AND champion IS NOT NULL AND result IS NOT NULL"""

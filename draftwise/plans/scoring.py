@@ -334,7 +334,7 @@ def init_embeddings(spark: SparkSession, root: str, dims: int = 125, seed=0, sca
     return init_embeddings_from(read_table(spark, root, "champion_vocab"), dims, seed, scale)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 # Synergy scores of every dataset match, by unnesting both rosters into slot pairs.
 _SYNERGY_SCORED = f"""

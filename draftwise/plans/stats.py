@@ -244,7 +244,7 @@ def late_arrivals(spark: SparkSession, root: str, late_after_s: int = 3600) -> D
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)
 
 _IN_VOCAB = "champion IN (SELECT champion FROM champion_vocab)"
 
