@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from draftwise.operators.positions import exact_positions
 
 
+def fixed_vocabulary(spark, names) -> DataFrame:
+    """Number a caller-supplied ordered list of names from 0, played or not."""
+    arr = spark.createDataFrame([(list(names),)], "names array<string>")
+    return arr.select(F.posexplode("names").alias("champion_idx", "champion")).select(
+        "champion", F.col("champion_idx").cast("int").alias("champion_idx")
+    )
+
+
 def normalize_aliases(df: DataFrame, aliases: DataFrame, col: str = "champion") -> DataFrame:
     """Replace a name that equals an alias exactly by its canonical name; others pass."""
     lut = aliases.select(F.col("alias").alias("_alias"), F.col("champion").alias("_canonical"))

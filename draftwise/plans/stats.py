@@ -171,9 +171,10 @@ def filtered_champion_stats(
     """Champion win and pick rates within one region, league tier and period [start, end)."""
     raw, vocab, leagues = _tables(spark, root, "pro_player_rows", "champion_vocab", "leagues")
     chosen = leagues.where((F.col("region") == region) & (F.col("tier") == tier)).select("league")
-    lo = dt.datetime.fromisoformat(start)
-    hi = dt.datetime.fromisoformat(end)
-    rows = raw.where((F.col("date") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("date") < F.lit(hi).cast("timestamp_ntz")))
+    # Bounds are parsed from text as wall-clock times, independent of any time zone.
+    lo = F.lit(dt.datetime.fromisoformat(start).isoformat(sep=" ")).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.fromisoformat(end).isoformat(sep=" ")).cast("timestamp_ntz")
+    rows = raw.where((F.col("date") >= lo) & (F.col("date") < hi))
     rows = rows.join(chosen, "league", "left_semi")
     games = rows.agg(F.countDistinct("gameid").alias("_games"))
     stats = _win_stats(pro_picks(rows, vocab), ["champion"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from collections.abc import Iterator
 
@@ -37,7 +36,7 @@ def ladder_stream(spark: SparkSession, path: str, schema: StructType, files_per_
 
 
 def _epoch() -> F.Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_as_instant(col) -> F.Column:
@@ -68,6 +67,7 @@ def first_arrivals(stream: DataFrame, retention: str = RETENTION, retention_ms:
     The state per key is one flag, kept until the watermark on gameCreation
     passes the game's start plus ``retention``.
     """
+    ship_package(stream.sparkSession)
     schema = stream.schema
     columns = schema.fieldNames()
 
@@ -147,6 +147,7 @@ def current_game_rows(stream: DataFrame, retention: str = RETENTION, retention_m
     game's state is bounded by its participants and expires after
     ``retention`` of event time.
     """
+    ship_package(stream.sparkSession)
     rows = stream.where(F.col("teamID").isNotNull() & F.col("result").isNotNull()).select(*_CURRENT, "gameCreation")
     out_schema = rows.select(*_CURRENT).schema
 

@@ -183,3 +183,10 @@ def test_quarantine_writes_clean_and_quarantined_tables(spark, tmp_path):
     assert [r.gameid for r in spark.read.parquet(str(tmp_path / "clean")).collect()] == ["GG"]
     held = spark.read.parquet(str(tmp_path / "held")).collect()
     assert {r.gameid for r in held} == {"GW"} and len(held) == 12 and {r.reason for r in held} == {"winner"}
+
+
+def test_fixed_vocabulary_numbers_names_in_list_order(spark):
+    from draftwise.operators.encode import fixed_vocabulary
+
+    rows = fixed_vocabulary(spark, ["b", "a", "c"]).collect()
+    assert [(r.champion, r.champion_idx) for r in rows] == [("b", 0), ("a", 1), ("c", 2)]
