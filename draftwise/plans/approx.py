@@ -14,8 +14,8 @@ from draftwise.functions.hashing import unit_uniform
 from draftwise.functions.keys import pool_key
 from draftwise.operators.encode import normalize_aliases
 from draftwise.operators.picks import pro_picks
+from draftwise.operators.ranking import top_n_per_group
 from draftwise.plans.datasets import union_regions
-from draftwise.plans.advice import _top
 from draftwise.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ sketches (2**16 registers).
@@ -69,7 +69,7 @@ def approx_top_champions(spark: SparkSession, root: str, n: int = 10) -> DataFra
     rows = read_table(spark, root, "ladder_player_rows").select("region", "champion")
     rows = normalize_aliases(rows, read_table(spark, root, "champion_aliases"))
     counts = rows.groupBy("region", "champion").agg(F.count(F.lit(1)).alias("approx_picks"))
-    top = _top(counts, ["region"], [F.desc("approx_picks"), F.asc_nulls_last("champion")], n)
+    top = top_n_per_group(counts, ["region"], [F.desc("approx_picks"), F.asc_nulls_last("champion")], n)
     return top.select("region", "rank", "champion", "approx_picks")
 
 

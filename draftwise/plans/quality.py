@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from draftwise.operators.encode import derived_vocabulary as number_names
 from draftwise.operators.encode import encode_champions, normalize_aliases
 from draftwise.operators.ladder import latest_rows
-from draftwise.operators.matches import entry_struct, full_rosters, team_pairs
-from draftwise.plans.datasets import LADDER_MATCHES_SQL, PRO_MATCHES_SQL, all_matches, pro_matches
+from draftwise.operators.matches import entry_struct, full_rosters, game_sheets, team_pairs
+from draftwise.plans.datasets import (
+    LADDER_MATCHES_SQL,
+    PRO_MATCHES_SQL,
+    all_matches,
+    ladder_common_rows,
+    pro_game_sheets,
+    pro_matches,
+)
 from draftwise.sources.ladder import DEFAULT_LEAGUE_TAG, check_region
 from draftwise.sources.ladder import scan_ladder_rows as ladder_shape
 from draftwise.sources.pro import PRO_COLUMNS, complete, scan_pro_rows as pro_shape
@@ -156,16 +163,11 @@ def game_problems(sheets: DataFrame, keys=("gameid",)) -> DataFrame:
 
 def pro_match_problems(spark: SparkSession, root: str) -> DataFrame:
     """Professional games left out of the match table because of unknown names or winners."""
-    from draftwise.plans.datasets import pro_game_sheets
-
     return game_problems(pro_game_sheets(spark, root))
 
 
 def ladder_match_problems(spark: SparkSession, root: str, region: str = "europe") -> DataFrame:
     """Ladder games of one region left out of the match table, with the reason."""
-    from draftwise.operators.matches import game_sheets
-    from draftwise.plans.datasets import ladder_common_rows
-
     check_region(region)
     rows = ladder_common_rows(
         read_table(spark, root, "ladder_player_rows"),

@@ -80,7 +80,8 @@ def ban_priority(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("champion", F.col("slot").cast("int").alias("slot"), "bans", (F.col("bans") / total).alias("share"))
 
 
-def _role_picks(raw: DataFrame, vocab: DataFrame) -> DataFrame:
+def role_picks(raw: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Picks with a player role (position not null and not 'team'), with role and side."""
     picks = pro_picks(raw, vocab, extra=("position", "side"))
     return picks.where(F.col("position").isNotNull() & (F.col("position") != "team"))
 
@@ -88,7 +89,7 @@ def _role_picks(raw: DataFrame, vocab: DataFrame) -> DataFrame:
 def champion_role_stats(spark: SparkSession, root: str) -> DataFrame:
     """Each champion's picks and wins broken down by role, with the role's share of its picks."""
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    stats = _win_stats(_role_picks(raw, vocab), ["champion", "position"])
+    stats = _win_stats(role_picks(raw, vocab), ["champion", "position"])
     share = F.col("games") / F.sum("games").over(Window.partitionBy("champion"))
     return stats.select("champion", "position", "games", "wins", "win_rate", share.alias("role_share"))
 
@@ -250,14 +251,14 @@ def late_arrivals(spark: SparkSession, root: str, late_after_s: int = 3600) -> D
 _IN_VOCAB = "champion IN (SELECT champion FROM champion_vocab)"
 
 
-def _picks_sql(source: str = "pro_player_rows") -> str:
+def picks_sql(source: str = "pro_player_rows") -> str:
     """Distinct vocabulary picks of ``source`` as a SQL subquery."""
     return f"""(
   SELECT DISTINCT ON (gameid, participantid) * FROM {source}
   WHERE participantid BETWEEN 1 AND 10 AND champion IS NOT NULL AND result IS NOT NULL AND {_IN_VOCAB})"""
 
 
-def _bans_sql(source: str = "pro_player_rows", keys: str = "") -> str:
+def bans_sql(source: str = "pro_player_rows", keys: str = "") -> str:
     """Distinct (keys, gameid, champion) game bans of ``source`` as a SQL subquery."""
     return f"""(
   SELECT DISTINCT {keys} gameid, b AS champion
@@ -269,14 +270,14 @@ def _bans_sql(source: str = "pro_player_rows", keys: str = "") -> str:
 CHAMPION_WIN_RATES_SQL = f"""
 SELECT champion, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins,
        count(*) FILTER (WHERE result = 1) / count(*) AS win_rate
-FROM {_picks_sql()} GROUP BY champion
+FROM {picks_sql()} GROUP BY champion
 """
 
 # Pick, ban and presence rates per vocabulary champion.
 PICK_BAN_RATES_SQL = f"""
 WITH ev AS (
-  SELECT gameid, champion, 1 AS p, 0 AS b FROM {_picks_sql()}
-  UNION ALL SELECT gameid, champion, 0, 1 FROM {_bans_sql()}),
+  SELECT gameid, champion, 1 AS p, 0 AS b FROM {picks_sql()}
+  UNION ALL SELECT gameid, champion, 0, 1 FROM {bans_sql()}),
 g AS (SELECT gameid, champion, max(p) AS p, max(b) AS b FROM ev GROUP BY gameid, champion),
 c AS (SELECT champion, sum(p) AS picks, sum(b) AS bans, count(*) AS presence FROM g GROUP BY champion),
 n AS (SELECT count(DISTINCT gameid) AS games FROM pro_player_rows)
@@ -301,7 +302,7 @@ SELECT champion, CAST(slot AS INTEGER) AS slot, bans, bans / sum(bans) OVER (PAR
 ROLE_STATS_SQL = f"""
 WITH c AS (
   SELECT champion, position, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins
-  FROM {_picks_sql()} WHERE position IS NOT NULL AND position <> 'team' GROUP BY champion, position)
+  FROM {picks_sql()} WHERE position IS NOT NULL AND position <> 'team' GROUP BY champion, position)
 SELECT champion, position, games, wins, wins / games AS win_rate,
        games / sum(games) OVER (PARTITION BY champion) AS role_share
 FROM c
@@ -316,7 +317,7 @@ FROM ({PRO_MATCHES_SQL}) GROUP BY ROLLUP (league)
 
 # Weekly champion picks with the change of pick rate.
 WEEKLY_TRENDS_SQL = f"""
-WITH w AS (SELECT *, CAST(date_trunc('week', date) AS DATE) AS week FROM {_picks_sql()}),
+WITH w AS (SELECT *, CAST(date_trunc('week', date) AS DATE) AS week FROM {picks_sql()}),
 c AS (SELECT champion, week, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins FROM w GROUP BY champion, week),
 g AS (SELECT week, count(DISTINCT gameid) AS n FROM w GROUP BY week),
 r AS (SELECT c.*, c.wins / c.games AS win_rate, c.games / g.n AS pick_rate FROM c JOIN g ON c.week = g.week)
@@ -329,8 +330,8 @@ FROM r
 PATCH_META_SHIFT_SQL = f"""
 WITH pr AS (SELECT * FROM pro_player_rows WHERE patch IS NOT NULL),
 ev AS (
-  SELECT patch, gameid, champion FROM {_picks_sql("pr")}
-  UNION SELECT patch, gameid, champion FROM {_bans_sql("pr", "patch,")}),
+  SELECT patch, gameid, champion FROM {picks_sql("pr")}
+  UNION SELECT patch, gameid, champion FROM {bans_sql("pr", "patch,")}),
 pres AS (SELECT patch, champion, count(*) AS presence FROM ev GROUP BY patch, champion),
 games AS (SELECT patch, count(DISTINCT gameid) AS n FROM pr GROUP BY patch),
 ord AS (
@@ -356,7 +357,7 @@ SELECT patch, direction, CAST(rank AS INTEGER) AS rank, champion, change FROM r
 META_ROLLUP_SQL = f"""
 SELECT CASE WHEN grouping(league) = 1 THEN 'all' WHEN grouping(patch) = 1 THEN 'league' ELSE 'league_patch' END AS level,
        league, patch, champion, count(*) AS picks, count(*) FILTER (WHERE result = 1) AS wins
-FROM (SELECT * FROM {_picks_sql()} WHERE league IS NOT NULL)
+FROM (SELECT * FROM {picks_sql()} WHERE league IS NOT NULL)
 GROUP BY GROUPING SETS ((league, patch, champion), (league, champion), (champion))
 """
 
@@ -369,7 +370,7 @@ WITH fr AS (
 n AS (SELECT count(DISTINCT gameid) AS n FROM fr)
 SELECT champion, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins,
        count(*) FILTER (WHERE result = 1) / count(*) AS win_rate, count(*) / max(n.n) AS pick_rate
-FROM {_picks_sql("fr")} CROSS JOIN n GROUP BY champion
+FROM {picks_sql("fr")} CROSS JOIN n GROUP BY champion
 """
 
 _LATEST_LADDER = """(
@@ -401,7 +402,7 @@ FROM d GROUP BY region, day
 SIDE_STATS_SQL = f"""
 WITH c AS (
   SELECT champion, side, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins
-  FROM {_picks_sql()} WHERE side IN ('Blue', 'Red') GROUP BY champion, side)
+  FROM {picks_sql()} WHERE side IN ('Blue', 'Red') GROUP BY champion, side)
 SELECT champion, side, games, wins, wins / games AS win_rate, games / sum(games) OVER (PARTITION BY champion) AS side_share
 FROM c
 """
@@ -410,7 +411,7 @@ FROM c
 PLAYER_FORM_SQL = f"""
 WITH g AS (
   SELECT playername, gameid, min(date) AS date, max(CAST(result = 1 AS INTEGER)) AS won
-  FROM {_picks_sql()} WHERE playername IS NOT NULL GROUP BY playername, gameid)
+  FROM {picks_sql()} WHERE playername IS NOT NULL GROUP BY playername, gameid)
 SELECT playername, gameid, date,
        row_number() OVER (PARTITION BY playername ORDER BY date, gameid) AS game_number,
        count(*) OVER w AS window_games, CAST(sum(won) OVER w AS BIGINT) AS window_wins,
