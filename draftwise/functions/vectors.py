@@ -1,10 +1,4 @@
-"""Embedding lookups and team synergy as higher-order Column expressions.
-
-A team's synergy is the sum of dot products over all ordered pairs of
-different roster slots. With the Gram matrix ``G = E E^T`` of the champion
-vectors that is ``sum_a sum_b G[a][b] - sum_a G[a][a]`` over the roster, so a
-score needs only 25 table lookups per team and no vector arithmetic.
-"""
+"""Embedding lookups as Column expressions over a small matrix constant."""
 
 from __future__ import annotations
 
@@ -17,28 +11,10 @@ def _c(x) -> Column:
 
 
 def lookup(table: Column, idx: Column) -> Column:
-    """Row ``idx`` (from 0) of an array literal; null when out of range."""
+    """Row ``idx`` (from 0) of a matrix constant; null when out of range."""
     return F.get(table, idx)
 
 
-def gram_synergy(roster, gram: Column) -> Column:
-    """Sum of dot products over ordered pairs of different slots, via the Gram matrix."""
-    r = _c(roster)
-    full = F.aggregate(
-        r,
-        F.lit(0.0),
-        lambda acc, a: acc + F.aggregate(r, F.lit(0.0), lambda acc2, b: acc2 + F.get(F.get(gram, a), b)),
-    )
-    diag = F.aggregate(r, F.lit(0.0), lambda acc, a: acc + F.get(F.get(gram, a), a))
-    return full - diag
-
-
-def gram_gain(members, candidate: Column, gram: Column) -> Column:
-    """Synergy a candidate adds to ``members``: 2 * dot(e_c, sum of member vectors)."""
-    m = _c(members)
-    return F.lit(2.0) * F.aggregate(m, F.lit(0.0), lambda acc, a: acc + F.get(F.get(gram, candidate), a))
-
-
 def flatten_vectors(roster, table: Column) -> Column:
     """The vectors of a roster, in slot order, concatenated into one array."""
-    return F.flatten(F.transform(_c(roster), lambda i: F.get(table, i)))
+    return F.flatten(F.transform(_c(roster), lambda i: lookup(table, i)))

@@ -1,8 +1,10 @@
 """Fixed model parameters: champion vectors and dense layers as bounded lookups.
 
 Model tables are sized by the vocabulary and the network shape, never by the
-match data, so they are read once on the driver (after a size check) and
-shipped to tasks as literals or broadcast arrays.
+match data, so they are read once on the driver (after a row-count check)
+and shipped to tasks as broadcast arrays or a matrix constant. Team synergy
+uses the identity sum over ordered pairs of different slots of e_i . e_j =
+|sum e|^2 - sum |e|^2, which needs one pass over a roster's vectors.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 # Upper bounds for driver-side model tables; larger tables are rejected.
 MAX_VOCAB = 4096
 MAX_LAYER_UNITS = 8192
-GRAM_LIMIT = 1024
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str):
@@ -52,13 +53,6 @@ def matrix_literal(m: np.ndarray) -> Column:
     return F.from_json(F.lit(text), "array<array<double>>")
 
 
-def gram_literal(e: np.ndarray) -> Column:
-    """The Gram matrix ``E E^T`` as a literal; exact for vectors on a 1/64 grid."""
-    if e.shape[0] > GRAM_LIMIT:
-        raise ValueError("vocabulary too large for a Gram literal")
-    return matrix_literal(e @ e.T)
-
-
 def dense_layers(layers: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """Dense layers ordered by layer number as (weights [out, in], bias [out])."""
     rows = collect_bounded(layers.select("layer", "unit", "weights", "bias").distinct(), MAX_LAYER_UNITS, "layers")
