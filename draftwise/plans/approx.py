@@ -82,12 +82,11 @@ def approx_pick_rate_sample(spark: SparkSession, root: str, fraction: float = 0.
     """Pick rates estimated from a reproducible sample of whole professional games."""
     raw = sampled_games(read_table(spark, root, "pro_player_rows"), fraction, seed)
     vocab = read_table(spark, root, "champion_vocab")
-    games = raw.agg(F.countDistinct("gameid").alias("_games"))
+    # The number of sampled games is one number, read from a one-row aggregate.
+    games = int(raw.agg(F.countDistinct("gameid")).first()[0] or 0)
     picked = pro_picks(raw, vocab).select("gameid", "champion").distinct()
     counts = picked.groupBy("champion").agg(F.count(F.lit(1)).alias("_n"))
-    # ``games`` is a one-row aggregate, so the broadcast is bounded by construction.
-    out = counts.join(F.broadcast(games), how="inner")
-    return out.select("champion", (F.col("_n") / F.col("_games")).alias("approx_pick_rate"))
+    return counts.select("champion", (F.col("_n") / F.lit(max(games, 1))).alias("approx_pick_rate"))
 
 
 # ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)

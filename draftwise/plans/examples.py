@@ -78,10 +78,9 @@ def example_at_position(
     """The examples at the given positions of a saved split, counted from 0 within it."""
     check_split(split)
     rows = load_split(spark, root, split, path)
-    first = rows.agg(F.min("pos").alias("_first"))
-    # ``first`` is a one-row aggregate, so broadcasting it is bounded by construction.
-    within = rows.join(F.broadcast(first), how="inner")
-    within = within.withColumn("position", F.col("pos") - F.col("_first"))
+    # The split's first position is one number, read from a one-row aggregate.
+    first = rows.agg(F.min("pos")).first()[0]
+    within = rows.withColumn("position", F.col("pos") - F.lit(first if first is not None else 0))
     return within.where(F.col("position").isin(*[int(p) for p in positions])).select(
         "position", "Blue_champions", "Red_champions", "result_binary"
     )

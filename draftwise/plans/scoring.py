@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.functions.hashing import hex_prefix_bucket, md5_order_key
@@ -280,21 +280,22 @@ def gradient_step_from(train: DataFrame, vocab: DataFrame, vectors: DataFrame, r
         _gradient_partials(emb_bc, emb.shape[0], emb.shape[1]), "champion_idx int, dim int, value double"
     )
     sums = parts.groupBy("champion_idx", "dim").agg(F.sum("value").alias("value"))
-    total = sums.where(F.col("champion_idx") == -1).select(F.col("value").alias("_n"))
+    # The match count travels as the row (-1, -1); one window over the summed
+    # table (at most vocabulary x dimensions + 1 rows) hands it to every row.
+    everything = Window.partitionBy()
+    sums = sums.withColumn("_n", F.max(F.when(F.col("champion_idx") == -1, F.col("value"))).over(everything))
     grads = (
         sums.where(F.col("champion_idx") >= 0)
         .groupBy("champion_idx")
-        .agg(F.array_sort(F.collect_list(F.struct("dim", "value"))).alias("_g"))
+        .agg(F.array_sort(F.collect_list(F.struct("dim", (F.col("value") / F.col("_n")).alias("value")))).alias("_g"))
         .select("champion_idx", F.transform("_g", lambda s: s["value"]).alias("grad"))
     )
     old = vectors.where(F.col("model") == SYNERGY).select("champion_idx", "vector").distinct()
     idx = vocab.select(F.col("champion_idx").cast("int").alias("champion_idx"))
     base = idx.join(old, "champion_idx", "left").join(grads, "champion_idx", "left")
-    # ``total`` is a one-row aggregate, so the broadcast is bounded by construction.
-    base = base.join(F.broadcast(total), how="inner")
-    new = F.when(
-        F.col("grad").isNull(), F.col("vector")
-    ).otherwise(F.zip_with("vector", "grad", lambda v, g: v - F.lit(rate) * g / F.col("_n")))
+    new = F.when(F.col("grad").isNull(), F.col("vector")).otherwise(
+        F.zip_with("vector", "grad", lambda v, g: v - F.lit(rate) * g)
+    )
     return base.select("champion_idx", new.alias("vector"))
 
 

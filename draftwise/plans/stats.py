@@ -25,6 +25,11 @@ def _tables(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
+def _distinct_games(rows: DataFrame) -> int:
+    """Number of distinct game ids: one number, read from a one-row aggregate."""
+    return int(rows.agg(F.countDistinct("gameid")).first()[0] or 0)
+
+
 def _win_stats(df: DataFrame, keys, won=None) -> DataFrame:
     won = won if won is not None else (F.col("result") == 1)
     return df.groupBy(*keys).agg(
@@ -56,11 +61,10 @@ def _pick_ban_presence(raw: DataFrame, vocab: DataFrame, keys=()) -> DataFrame:
 def champion_pick_ban_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pick, ban and presence counts and rates of every vocabulary champion."""
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    games = raw.agg(F.countDistinct("gameid").alias("_games"))
+    games = _distinct_games(raw)
     counts = _pick_ban_presence(raw, vocab)
     full = vocab.select("champion").join(counts, "champion", "left").na.fill(0, ["picks", "bans", "presence"])
-    # ``games`` is a one-row aggregate, so the broadcast is bounded by construction.
-    full = full.join(F.broadcast(games), how="inner")
+    full = full.withColumn("_games", F.lit(games))
     return full.select(
         "champion",
         "picks",
@@ -177,11 +181,10 @@ def filtered_champion_stats(
     hi = F.lit(dt.datetime.fromisoformat(end).isoformat(sep=" ")).cast("timestamp_ntz")
     rows = raw.where((F.col("date") >= lo) & (F.col("date") < hi))
     rows = rows.join(chosen, "league", "left_semi")
-    games = rows.agg(F.countDistinct("gameid").alias("_games"))
+    games = _distinct_games(rows)
     stats = _win_stats(pro_picks(rows, vocab), ["champion"])
-    # ``games`` is a one-row aggregate, so the broadcast is bounded by construction.
-    stats = stats.join(F.broadcast(games), how="inner")
-    return stats.select("champion", "games", "wins", "win_rate", (F.col("games") / F.col("_games")).alias("pick_rate"))
+    pick_rate = F.col("games") / F.lit(games) if games else F.lit(None).cast("double")
+    return stats.select("champion", "games", "wins", "win_rate", pick_rate.alias("pick_rate"))
 
 
 def champion_side_stats(spark: SparkSession, root: str) -> DataFrame:
