@@ -125,28 +125,38 @@ def _patch_order(patch: F.Column) -> F.Column:
 
 
 def patch_meta_shift(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
-    """Champions whose presence rose or fell most between consecutive patches."""
+    """Champions whose presence rose or fell most between consecutive patches.
+
+    Every vocabulary champion gets a row per patch (presence 0 when absent);
+    the previous patch's rate comes from ``lag`` over each champion's patches,
+    and both rankings are taken in one pass over the per-patch changes.
+    """
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
     rows = raw.where(F.col("patch").isNotNull())
     games = rows.groupBy("patch").agg(F.countDistinct("gameid").alias("_games"))
-    ordered = games.withColumn("_order", _patch_order(F.col("patch")))
-    # One row per patch: a small table, so one window over it is cheap.
-    ordered = ordered.withColumn("_prev", F.lag("patch").over(Window.orderBy("_order", "patch")))
+    games = games.withColumn("_order", _patch_order(F.col("patch")))
     presence = _pick_ban_presence(rows, vocab, keys=("patch",)).select("patch", "champion", "presence")
     names = [r.champion for r in collect_bounded(vocab.select("champion").distinct(), 100_000, "vocabulary")]
-    grid = ordered.select("patch", "_prev", "_games", F.explode(F.lit(sorted(names))).alias("champion"))
-    cur = grid.join(presence, ["patch", "champion"], "left").select(
-        "patch", "_prev", "champion", (F.coalesce(F.col("presence"), F.lit(0)) / F.col("_games")).alias("rate")
+    grid = games.select("patch", "_order", "_games", F.explode(F.lit(sorted(names))).alias("champion"))
+    cur = grid.join(presence, ["patch", "champion"], "left").withColumn(
+        "rate", F.coalesce(F.col("presence"), F.lit(0)) / F.col("_games")
+    )
+    by_champion = Window.partitionBy("champion").orderBy("_order", "patch")
+    change = (
+        cur.withColumn("_prev_patch", F.lag("patch").over(by_champion))
+        .withColumn("change", F.col("rate") - F.lag("rate").over(by_champion))
+        .where(F.col("_prev_patch").isNotNull())
     )
-    prev = cur.select(F.col("patch").alias("_prev"), "champion", F.col("rate").alias("prev_rate"))
-    change = cur.where(F.col("_prev").isNotNull()).join(prev, ["_prev", "champion"]).select(
-        "patch", "champion", (F.col("rate") - F.col("prev_rate")).alias("change")
+    up = F.row_number().over(Window.partitionBy("patch").orderBy(F.desc("change"), "champion"))
+    down = F.row_number().over(Window.partitionBy("patch").orderBy("change", "champion"))
+    ranked = change.select("patch", "champion", "change", up.alias("_up"), down.alias("_down"))
+    ranked = ranked.where((F.col("_up") <= top) | (F.col("_down") <= top))
+    directions = F.array(
+        F.when(F.col("_up") <= top, F.struct(F.lit("up").alias("direction"), F.col("_up").alias("rank"))),
+        F.when(F.col("_down") <= top, F.struct(F.lit("down").alias("direction"), F.col("_down").alias("rank"))),
     )
-    up = change.withColumn("rank", F.row_number().over(Window.partitionBy("patch").orderBy(F.desc("change"), "champion")))
-    down = change.withColumn("rank", F.row_number().over(Window.partitionBy("patch").orderBy("change", "champion")))
-    up = up.where(F.col("rank") <= top).withColumn("direction", F.lit("up"))
-    down = down.where(F.col("rank") <= top).withColumn("direction", F.lit("down"))
-    return up.unionByName(down).select("patch", "direction", F.col("rank").cast("int").alias("rank"), "champion", "change")
+    out = ranked.select("patch", "champion", "change", F.explode(directions).alias("d")).where(F.col("d").isNotNull())
+    return out.select("patch", "d.direction", F.col("d.rank").cast("int").alias("rank"), "champion", "change")
 
 
 def meta_rollup(spark: SparkSession, root: str) -> DataFrame:
