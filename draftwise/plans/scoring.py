@@ -27,7 +27,7 @@ from draftwise.operators.models import (
 )
 from draftwise.operators.positions import exact_positions
 from draftwise.plans.datasets import BUCKET_DIGITS, DATASET_SQL, build_dataset
-from draftwise.plans.examples import BATCH_SIZE, examples_from
+from draftwise.plans.examples import BATCH_SIZE, examples_from, valid_rosters
 from draftwise.session import ship_package
 from draftwise.sources.tables import read_table
 
@@ -132,11 +132,12 @@ def mlp_logit_column(spark: SparkSession, vectors: DataFrame, layers: DataFrame)
     @F.pandas_udf("double")
     def mlp_logit(blue: pd.Series, red: pd.Series) -> pd.Series:
         emb, dense = params.value
-        if len(blue) == 0:
-            return pd.Series([], dtype="float64")
-        b = np.stack(blue.to_numpy()).astype(np.int64)
-        r = np.stack(red.to_numpy()).astype(np.int64)
-        return pd.Series(mlp_logits(b, r, emb, dense))
+        out = np.full(len(blue), np.nan)
+        for pos, b, r in uniform_groups(blue.to_list(), red.to_list()):
+            if b.shape[1] == 5 and r.shape[1] == 5:
+                out[pos] = mlp_logits(b, r, emb, dense)
+        # Rosters that are not five a side have no network input: null.
+        return pd.Series(out).where(~np.isnan(out), None)
 
     return mlp_logit
 
@@ -174,10 +175,41 @@ def mlp_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def both_models(spark: SparkSession, root: str) -> DataFrame:
-    """Per-match results of both fixed models with a ``model`` column."""
-    syn = synergy_scored_dataset(spark, root).withColumn("model", F.lit(SYNERGY))
-    mlp = mlp_scored_dataset(spark, root).withColumn("model", F.lit(MLP))
-    return syn.unionByName(mlp)
+    """Per-match results of both fixed models with a ``model`` column.
+
+    Both models score the same dataset rows in one pass; the network only
+    scores matches with valid rosters, as in ``mlp_scored_dataset``.
+    """
+    ds = build_dataset(spark, root)
+    vectors, layers = read_table(spark, root, "model_vectors"), read_table(spark, root, "model_layers")
+    syn = synergy_score_column(spark, vectors)("Blue_champions", "Red_champions")
+    mlp = mlp_logit_column(spark, vectors, layers)("Blue_champions", "Red_champions")
+    scored = ds.select(
+        "gameid",
+        "league",
+        "split",
+        "result_binary",
+        (syn["blue_score"] - syn["red_score"]).alias("_syn"),
+        F.when(valid_rosters(), mlp).alias("_mlp"),
+    )
+    per_model = F.array(
+        F.struct(F.lit(SYNERGY).alias("model"), F.col("_syn").alias("logit")),
+        F.struct(F.lit(MLP).alias("model"), F.col("_mlp").alias("logit")),
+    )
+    rows = scored.select("gameid", "league", "split", "result_binary", F.explode(per_model).alias("m"))
+    rows = rows.where((F.col("m.model") == SYNERGY) | F.col("m.logit").isNotNull())
+    pred = (F.col("m.logit") > 0).cast("int")
+    return rows.select(
+        "gameid",
+        "league",
+        "split",
+        "result_binary",
+        F.col("m.logit").alias("logit"),
+        pred.alias("prediction"),
+        logistic_loss(F.col("m.logit"), F.col("result_binary")).alias("loss"),
+        (pred == F.col("result_binary")).alias("correct"),
+        F.col("m.model").alias("model"),
+    )
 
 
 def split_accuracy(spark: SparkSession, root: str) -> DataFrame:
