@@ -3,8 +3,8 @@
 Rows are hashed into buckets by an order-preserving prefix of the sort key.
 A window numbers the rows inside each bucket; a small table of bucket sizes
 gives each bucket its offset, and ``pos = offset + local number - 1``. The
-bucket-size table is derived from the same windowed data, so Spark reuses that
-shuffle instead of computing the input twice. The size table has at most one
+bucket sizes are a map-side-combined count of the same input, whose upstream
+shuffle Spark reuses instead of computing it twice. The size table has at most one
 row per bucket, a bound fixed by the prefix length rather than by the data, and
 adaptive execution broadcasts it back when it is small.
 """
@@ -53,7 +53,9 @@ def exact_positions(
     local = Window.partitionBy(*part).orderBy(*order_cols)
     ranked = bucketed.withColumn("_local", F.row_number().over(local))
 
-    sizes = ranked.groupBy(*part).agg(F.max("_local").alias("_size"))
+    # Sizes come from a count combined map-side, so the second use of the
+    # input needs no sort or window, only the shuffle it shares with the first.
+    sizes = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     keep = part + ["_offset"]
