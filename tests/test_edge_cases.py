@@ -190,3 +190,16 @@ def test_fixed_vocabulary_numbers_names_in_list_order(spark):
 
     rows = fixed_vocabulary(spark, ["b", "a", "c"]).collect()
     assert [(r.champion, r.champion_idx) for r in rows] == [("b", 0), ("a", 1), ("c", 2)]
+
+
+def test_a_heavily_copied_game_assembles_like_one_copy(spark, tmp_path):
+    hot = _game("HOT", _names(range(5)), _names(range(5, 10)), 1)
+    others = [r for k in range(300) for r in _game(f"G{k}", _names(range(10, 15)), _names(range(15, 20)), k % 2)]
+    rows = hot * 1000 + others
+    raw = _raw(spark, rows).repartition(8)
+    got = {r.gameid: r for r in D.pro_matches_from(raw, _vocab(spark)).collect()}
+    assert len(got) == 301
+    assert list(got["HOT"].Blue_champions) == [0, 1, 2, 3, 4] and got["HOT"].result == "Blue"
+    root = _write_tables(spark, tmp_path, rows)
+    listed = {r.gameid: r.rows for r in Q.check_rows_per_game(spark, root).collect()}
+    assert listed == {"HOT": 10_000}
