@@ -45,8 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="draftwise-ckpt-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

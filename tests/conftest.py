@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -32,10 +31,6 @@ def tables_dir(scale: str) -> str:
 def spark():
     session = local_session(cores=4, shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="draftwise-test-ckpt-")
-        session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     yield session
 
 
