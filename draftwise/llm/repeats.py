@@ -30,7 +30,7 @@ from draftwise.llm import codes
 from draftwise.session import scratch_path, ship_package
 
 #: Different surroundings of one seed that are compared in one task.
-CROWD = 64
+CROWD = 16
 _CONTEXT_BASE = 0xC2B2AE3D27D4EB4F
 _WINDOW_BASE = 0xFF51AFD7ED558CCD
 
