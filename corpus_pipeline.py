@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftwise.llm import decontaminate, mixing, near_duplicates, quality, token_files
+from draftwise.llm import decontaminate, mixing, near_duplicates, quality_ranking, token_files
 from draftwise.session import scratch_path
 from draftwise.sources.tables import read_table
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality ranking rejects."""
-    return quality.keep_good(docs, quality.learn_ranking(docs, read_table(spark, sf_dir, "labels")))
+    return quality_ranking.keep_good(docs, quality_ranking.learn_ranking(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
