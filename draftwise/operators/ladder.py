@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 
 def latest_rows(df: DataFrame, keys=("matchID", "participantId"), by: str = "ingested_at") -> DataFrame:
-    """One row per key: the row with the greatest ``by``; all columns unchanged.
+    """One row per key: the row with the greatest ``by``, nulls last; all columns unchanged.
 
     ``max_by`` is combined map-side, so a key crawled many times is reduced in
     every input task before the shuffle.
     """
     cols = [c for c in df.columns]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(by)).alias("_row")
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col(by))).alias("_row")
     return df.groupBy(*keys).agg(latest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])

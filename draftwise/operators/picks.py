@@ -2,8 +2,8 @@
 
 A pick is a player row (participantid 1-10) with a champion and a result; rows
 repeated with the same gameid and participantid are copies and count once.
-``dropDuplicates`` is a map-side-combined aggregate, so even a game copied
-many times is reduced before the shuffle. Names must equal a vocabulary
+Copies are equal, so ``distinct`` removes them in a hash aggregate that is
+combined map-side. Names must equal a vocabulary
 name exactly.
 """
 
@@ -23,8 +23,13 @@ def pro_picks(raw: DataFrame, vocab: DataFrame, extra=()) -> DataFrame:
     rows = raw.where(
         F.col("participantid").between(1, 10) & F.col("champion").isNotNull() & F.col("result").isNotNull()
     ).select(*cols)
-    rows = rows.dropDuplicates(["gameid", "participantid"])
-    return in_vocabulary(rows, vocab)
+    return in_vocabulary(rows.distinct(), vocab)
+
+
+def picked_champions(raw: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Distinct (gameid, champion) pairs where a player row names the champion, with or without a result."""
+    rows = raw.where(F.col("participantid").between(1, 10)).select("gameid", "champion")
+    return in_vocabulary(rows.distinct(), vocab)
 
 
 def team_bans(raw: DataFrame, vocab: DataFrame | None = None, extra=()) -> DataFrame:
@@ -41,8 +46,8 @@ def team_bans(raw: DataFrame, vocab: DataFrame | None = None, extra=()) -> DataF
     return in_vocabulary(out, vocab) if vocab is not None else out
 
 
-def game_bans(raw: DataFrame, vocab: DataFrame, extra=()) -> DataFrame:
+def game_bans(raw: DataFrame, vocab: DataFrame) -> DataFrame:
     """Distinct (gameid, champion) pairs where any row of the game bans the champion."""
     arr = F.array(*[F.col(c) for c in BAN_COLUMNS])
-    rows = raw.select("gameid", *extra, F.explode(arr).alias("champion")).where(F.col("champion").isNotNull())
+    rows = raw.select("gameid", F.explode(arr).alias("champion")).where(F.col("champion").isNotNull())
     return in_vocabulary(rows.distinct(), vocab)

@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest bucket-size table that is broadcast on the strength of its bound alone.
-BROADCAST_ROWS = 1_000_000
-
-
 def bucket_col_type(df: DataFrame, col: Column) -> str:
     """Simple type name of ``col`` evaluated over ``df``."""
     return df.select(col.alias("_b")).schema["_b"].dataType.simpleString()
@@ -33,16 +29,12 @@ def exact_positions(
     group_cols: Sequence[str] = (),
     pos_col: str = "pos",
     total_col: str | None = None,
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Add ``pos`` numbering rows 0..n-1 within each group in ``order_cols`` order.
 
     ``bucket_col`` must be monotone in the order: every row of a smaller
     bucket sorts before every row of a larger one (a key prefix does this).
     ``total_col``, when given, receives the group's row count.
-    ``size_bound`` is an upper bound on the rows of the bucket-size table
-    (groups x buckets); when it is at most ``BROADCAST_ROWS`` the table is
-    broadcast, otherwise adaptive execution chooses the join at run time.
     """
     groups = list(group_cols)
     part = groups + ["_bucket"]
@@ -63,8 +55,6 @@ def exact_positions(
         offsets = offsets.withColumn("_total", F.sum("_size").over(Window.partitionBy(*groups)))
         keep.append("_total")
     offsets = offsets.select(*keep)
-    if size_bound is not None and size_bound <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     out = ranked.join(offsets, part)
     out = out.withColumn(pos_col, (F.col("_offset") + F.col("_local") - 1).cast("bigint"))
     if total_col:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from draftwise.functions.hashing import unit_uniform
 from draftwise.functions.keys import pool_key
 from draftwise.operators.encode import normalize_aliases
-from draftwise.operators.picks import pro_picks
+from draftwise.operators.picks import picked_champions
 from draftwise.operators.ranking import top_n_per_group
 from draftwise.plans.datasets import union_regions
 from draftwise.sources.tables import read_table
 
-# Relative standard deviation of the HyperLogLog++ sketches (2**16 registers).
-HLL_RSD = 0.005
+# Log2 of the buckets of the HyperLogLog sketches: a relative error of about 0.6%.
+HLL_BUCKETS = 15
 # Accuracy of percentile_approx: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -28,7 +28,7 @@ def approx_distinct_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct ten-champion matchups over all matches, and the exact match count."""
     m = union_regions(spark, root).select(pool_key("Blue_champions", "Red_champions").alias("k"))
     return m.agg(
-        F.approx_count_distinct("k", HLL_RSD).cast("bigint").alias("approx_distinct"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("k", HLL_BUCKETS)).cast("bigint").alias("approx_distinct"),
         F.count(F.lit(1)).alias("games"),
     )
 
@@ -37,7 +37,7 @@ def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct ladder players per region and tier, with exact row counts."""
     rows = read_table(spark, root, "ladder_player_rows")
     return rows.groupBy("region", "tier").agg(
-        F.approx_count_distinct("summonerName", HLL_RSD).cast("bigint").alias("approx_players"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("summonerName", HLL_BUCKETS)).cast("bigint").alias("approx_players"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -82,11 +82,9 @@ def approx_pick_rate_sample(spark: SparkSession, root: str, fraction: float = 0.
     """Pick rates estimated from a reproducible sample of whole professional games."""
     raw = sampled_games(read_table(spark, root, "pro_player_rows"), fraction, seed)
     vocab = read_table(spark, root, "champion_vocab")
-    # The number of sampled games is one number, read from a one-row aggregate.
-    games = int(raw.agg(F.countDistinct("gameid")).first()[0] or 0)
-    picked = pro_picks(raw, vocab).select("gameid", "champion").distinct()
-    counts = picked.groupBy("champion").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.select("champion", (F.col("_n") / F.lit(max(games, 1))).alias("approx_pick_rate"))
+    games = raw.agg(F.countDistinct("gameid")).scalar()
+    counts = picked_champions(raw, vocab).groupBy("champion").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("champion", (F.col("_n") / games).alias("approx_pick_rate"))
 
 
 # ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)

@@ -22,8 +22,8 @@ from draftwise.sources.tables import read_table
 
 MATCH_COLUMNS = ["gameid", "league", "result", "Blue_champions", "Red_champions", "result_binary"]
 TEST_PERCENT = 20
-# Hex digits of the md5 key used as order-preserving buckets; 16**6 buckets at most.
-BUCKET_DIGITS = 6
+# Hex digits of the md5 key used as order-preserving buckets; 65,536 buckets at most.
+BUCKET_DIGITS = 4
 
 
 # ---------------------------------------------------------------- player rows

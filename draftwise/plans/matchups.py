@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.functions.keys import exact_key, pool_key, team_key
-from draftwise.plans.datasets import DATASET_SQL, build_dataset
+from draftwise.plans.datasets import DATASET_SQL, all_matches, build_dataset
 
 
 def with_pool_key(matches: DataFrame, col: str = "matchup_id") -> DataFrame:
@@ -15,18 +15,18 @@ def with_pool_key(matches: DataFrame, col: str = "matchup_id") -> DataFrame:
 
 def matchup_key_pool(spark: SparkSession, root: str) -> DataFrame:
     """Every match with its side-free key of all ten champions."""
-    return with_pool_key(build_dataset(spark, root)).select("gameid", "league", "matchup_id")
+    return with_pool_key(all_matches(spark, root)).select("gameid", "league", "matchup_id")
 
 
 def matchup_key_teams(spark: SparkSession, root: str) -> DataFrame:
     """Every match with a key that ignores sides but keeps the two teams apart."""
-    m = build_dataset(spark, root)
+    m = all_matches(spark, root)
     return m.select("gameid", "league", team_key("Blue_champions", "Red_champions").alias("matchup_id"))
 
 
 def matchup_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of distinct ten-champion matchups beside the number of matches."""
-    keyed = with_pool_key(build_dataset(spark, root))
+    keyed = with_pool_key(all_matches(spark, root))
     return keyed.agg(
         F.countDistinct("matchup_id").alias("distinct_matchups"), F.count(F.lit(1)).alias("games")
     )
@@ -34,7 +34,7 @@ def matchup_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_matchups(spark: SparkSession, root: str) -> DataFrame:
     """Matchups held by two or more matches, with their count, Blue wins and first game id."""
-    keyed = with_pool_key(build_dataset(spark, root))
+    keyed = with_pool_key(all_matches(spark, root))
     g = keyed.groupBy("matchup_id").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum("result_binary").cast("bigint").alias("blue_wins"),
@@ -60,7 +60,7 @@ def duplicate_drafts_by_kind(spark: SparkSession, root: str) -> DataFrame:
     three nested aggregates (exact, then team, then pool) give every count; each
     is combined map-side, so a very common draft never gathers in one task.
     """
-    m = build_dataset(spark, root).select(
+    m = all_matches(spark, root).select(
         exact_key("Blue_champions", "Red_champions").alias("ek"),
         team_key("Blue_champions", "Red_champions").alias("tk"),
         pool_key("Blue_champions", "Red_champions").alias("pk"),

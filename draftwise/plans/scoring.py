@@ -26,7 +26,7 @@ from draftwise.operators.models import (
     uniform_groups,
 )
 from draftwise.operators.positions import exact_positions
-from draftwise.plans.datasets import BUCKET_DIGITS, DATASET_SQL, build_dataset
+from draftwise.plans.datasets import BUCKET_DIGITS, DATASET_SQL, all_matches, build_dataset
 from draftwise.plans.examples import BATCH_SIZE, examples_from, valid_rosters
 from draftwise.session import ship_package
 from draftwise.sources.tables import read_table
@@ -79,9 +79,9 @@ def predictions_from(scored: DataFrame, labels: DataFrame, keys=("gameid", "leag
     )
 
 
-def synergy_scored_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The dataset with synergy logits, predictions, losses and correctness."""
-    ds = build_dataset(spark, root)
+def synergy_scored_dataset(spark: SparkSession, root: str, matches: DataFrame | None = None) -> DataFrame:
+    """The dataset (or other ``matches``) with synergy logits, predictions, losses and correctness."""
+    ds = build_dataset(spark, root) if matches is None else matches
     udf = synergy_score_column(spark, read_table(spark, root, "model_vectors"))
     scores = udf("Blue_champions", "Red_champions")
     out = ds.withColumn("logit", scores["blue_score"] - scores["red_score"])
@@ -89,7 +89,7 @@ def synergy_scored_dataset(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "gameid",
         "league",
-        "split",
+        *(["split"] if "split" in ds.columns else []),
         "result_binary",
         "logit",
         pred.alias("prediction"),
@@ -100,12 +100,13 @@ def synergy_scored_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def synergy_scores(spark: SparkSession, root: str) -> DataFrame:
     """Synergy scores of both teams of every dataset match under the fixed vectors."""
-    return synergy_scores_from(build_dataset(spark, root), read_table(spark, root, "model_vectors"))
+    return synergy_scores_from(all_matches(spark, root), read_table(spark, root, "model_vectors"))
 
 
 def synergy_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Winner predicted from the fixed synergy vectors, with its two-class cross-entropy."""
-    return synergy_scored_dataset(spark, root).select("gameid", "league", "prediction", "loss", "correct")
+    scored = synergy_scored_dataset(spark, root, all_matches(spark, root))
+    return scored.select("gameid", "league", "prediction", "loss", "correct")
 
 
 # ---------------------------------------------------------------- dense network
@@ -120,7 +121,7 @@ def feature_vectors_from(examples: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The network input of every valid match, in roster order."""
-    ex = examples_from(build_dataset(spark, root))
+    ex = examples_from(all_matches(spark, root))
     return feature_vectors_from(ex, read_table(spark, root, "model_vectors"))
 
 
@@ -143,15 +144,14 @@ def mlp_logit_column(spark: SparkSession, vectors: DataFrame, layers: DataFrame)
 
 
 def mlp_scored_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Valid dataset matches with the network's logit, prediction, loss and correctness."""
-    ex = examples_from(build_dataset(spark, root))
+    """Valid matches with the network's logit, prediction, loss and correctness."""
+    ex = examples_from(all_matches(spark, root))
     udf = mlp_logit_column(spark, read_table(spark, root, "model_vectors"), read_table(spark, root, "model_layers"))
     out = ex.withColumn("logit", udf("Blue_champions", "Red_champions"))
     pred = (F.col("logit") > 0).cast("int")
     return out.select(
         "gameid",
         "league",
-        "split",
         "result_binary",
         "logit",
         pred.alias("prediction"),
@@ -174,20 +174,19 @@ def mlp_predictions(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation
 
 
-def both_models(spark: SparkSession, root: str) -> DataFrame:
-    """Per-match results of both fixed models with a ``model`` column.
+def both_models(spark: SparkSession, root: str, by: str = "split") -> DataFrame:
+    """Per-match results of both fixed models with a ``model`` and a ``by`` column (split or league).
 
     Both models score the same dataset rows in one pass; the network only
     scores matches with valid rosters, as in ``mlp_scored_dataset``.
     """
-    ds = build_dataset(spark, root)
+    ds = build_dataset(spark, root) if by == "split" else all_matches(spark, root)
     vectors, layers = read_table(spark, root, "model_vectors"), read_table(spark, root, "model_layers")
     syn = synergy_score_column(spark, vectors)("Blue_champions", "Red_champions")
     mlp = mlp_logit_column(spark, vectors, layers)("Blue_champions", "Red_champions")
     scored = ds.select(
         "gameid",
-        "league",
-        "split",
+        by,
         "result_binary",
         (syn["blue_score"] - syn["red_score"]).alias("_syn"),
         F.when(valid_rosters(), mlp).alias("_mlp"),
@@ -196,13 +195,12 @@ def both_models(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(SYNERGY).alias("model"), F.col("_syn").alias("logit")),
         F.struct(F.lit(MLP).alias("model"), F.col("_mlp").alias("logit")),
     )
-    rows = scored.select("gameid", "league", "split", "result_binary", F.explode(per_model).alias("m"))
+    rows = scored.select("gameid", by, "result_binary", F.explode(per_model).alias("m"))
     rows = rows.where((F.col("m.model") == SYNERGY) | F.col("m.logit").isNotNull())
     pred = (F.col("m.logit") > 0).cast("int")
     return rows.select(
         "gameid",
-        "league",
-        "split",
+        by,
         "result_binary",
         F.col("m.logit").alias("logit"),
         pred.alias("prediction"),
@@ -232,7 +230,7 @@ def prediction_side_share(spark: SparkSession, root: str) -> DataFrame:
 
 def accuracy_by_league(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each fixed model in each league, over both splits."""
-    return both_models(spark, root).groupBy("model", "league").agg(
+    return both_models(spark, root, "league").groupBy("model", "league").agg(
         F.count(F.lit(1)).alias("examples"),
         (100.0 * F.avg(F.col("correct").cast("double"))).alias("accuracy"),
     )

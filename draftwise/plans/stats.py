@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from draftwise.operators.encode import in_vocabulary, normalize_aliases
 from draftwise.operators.ladder import latest_rows
 from draftwise.operators.models import collect_bounded
-from draftwise.operators.picks import game_bans, pro_picks, team_bans
+from draftwise.operators.picks import game_bans, picked_champions, pro_picks, team_bans
 from draftwise.plans.datasets import PRO_MATCHES_SQL, pro_matches
 from draftwise.sources.tables import read_table
 
@@ -25,11 +25,6 @@ def _tables(spark, root, *names):
     return [read_table(spark, root, n) for n in names]
 
 
-def _distinct_games(rows: DataFrame) -> int:
-    """Number of distinct game ids: one number, read from a one-row aggregate."""
-    return int(rows.agg(F.countDistinct("gameid")).first()[0] or 0)
-
-
 def _win_stats(df: DataFrame, keys, won=None) -> DataFrame:
     won = won if won is not None else (F.col("result") == 1)
     return df.groupBy(*keys).agg(
@@ -44,13 +39,17 @@ def champion_win_rates(spark: SparkSession, root: str) -> DataFrame:
     return _win_stats(pro_picks(raw, vocab), ["champion"])
 
 
-def _pick_ban_presence(raw: DataFrame, vocab: DataFrame, keys=()) -> DataFrame:
-    """Per (keys, champion): games with a pick, with a ban, and with either."""
-    picks = pro_picks(raw, vocab, extra=keys).select(*keys, "gameid", "champion", F.lit(1).alias("p"), F.lit(0).alias("b"))
-    bans = game_bans(raw, vocab, extra=keys).select(*keys, "gameid", "champion", F.lit(0).alias("p"), F.lit(1).alias("b"))
-    per_game = picks.unionByName(bans).groupBy(*keys, "gameid", "champion").agg(
-        F.max("p").alias("p"), F.max("b").alias("b")
-    )
+def _pick_ban_presence(raw: DataFrame, vocab: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Per champion: games with a pick, with a ban, and with either.
+
+    ``groups`` (gameid and one more column) counts them per group of games.
+    """
+    picks = picked_champions(raw, vocab).select("gameid", "champion", F.lit(1).alias("p"), F.lit(0).alias("b"))
+    bans = game_bans(raw, vocab).select("gameid", "champion", F.lit(0).alias("p"), F.lit(1).alias("b"))
+    per_game = picks.unionByName(bans).groupBy("gameid", "champion").agg(F.max("p").alias("p"), F.max("b").alias("b"))
+    keys = [] if groups is None else [c for c in groups.columns if c != "gameid"]
+    if groups is not None:
+        per_game = per_game.join(groups, "gameid")
     return per_game.groupBy(*keys, "champion").agg(
         F.sum("p").cast("bigint").alias("picks"),
         F.sum("b").cast("bigint").alias("bans"),
@@ -61,10 +60,9 @@ def _pick_ban_presence(raw: DataFrame, vocab: DataFrame, keys=()) -> DataFrame:
 def champion_pick_ban_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pick, ban and presence counts and rates of every vocabulary champion."""
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    games = _distinct_games(raw)
     counts = _pick_ban_presence(raw, vocab)
     full = vocab.select("champion").join(counts, "champion", "left").na.fill(0, ["picks", "bans", "presence"])
-    full = full.withColumn("_games", F.lit(games))
+    full = full.withColumn("_games", raw.agg(F.countDistinct("gameid")).scalar())
     return full.select(
         "champion",
         "picks",
@@ -129,26 +127,31 @@ def patch_meta_shift(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
 
     Every vocabulary champion gets a row per patch (presence 0 when absent);
     the previous patch's rate comes from ``lag`` over each champion's patches,
-    and both rankings are taken in one pass over the per-patch changes.
+    and both rankings are taken in one pass over the per-patch changes. A game
+    belongs to the patch that any of its rows names. Rises are ranked by whole
+    numbers, since equal changes can differ in the last digit of a double.
     """
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    rows = raw.where(F.col("patch").isNotNull())
-    games = rows.groupBy("patch").agg(F.countDistinct("gameid").alias("_games"))
+    patches = raw.where(F.col("patch").isNotNull()).select("gameid", "patch").distinct()
+    games = patches.groupBy("patch").agg(F.count(F.lit(1)).alias("_games"))
     games = games.withColumn("_order", _patch_order(F.col("patch")))
-    presence = _pick_ban_presence(rows, vocab, keys=("patch",)).select("patch", "champion", "presence")
+    presence = _pick_ban_presence(raw, vocab, patches).select("patch", "champion", "presence")
     names = [r.champion for r in collect_bounded(vocab.select("champion").distinct(), 100_000, "vocabulary")]
     grid = games.select("patch", "_order", "_games", F.explode(F.lit(sorted(names))).alias("champion"))
-    cur = grid.join(presence, ["patch", "champion"], "left").withColumn(
-        "rate", F.coalesce(F.col("presence"), F.lit(0)) / F.col("_games")
-    )
+    cur = grid.join(presence, ["patch", "champion"], "left").na.fill(0, ["presence"])
+    cur = cur.withColumn("rate", F.col("presence") / F.col("_games"))
     by_champion = Window.partitionBy("champion").orderBy("_order", "patch")
     change = (
         cur.withColumn("_prev_patch", F.lag("patch").over(by_champion))
         .withColumn("change", F.col("rate") - F.lag("rate").over(by_champion))
+        .withColumn(
+            "_exact",  # the change times both patches' games
+            F.col("presence") * F.lag("_games").over(by_champion) - F.lag("presence").over(by_champion) * F.col("_games"),
+        )
         .where(F.col("_prev_patch").isNotNull())
     )
-    up = F.row_number().over(Window.partitionBy("patch").orderBy(F.desc("change"), "champion"))
-    down = F.row_number().over(Window.partitionBy("patch").orderBy("change", "champion"))
+    up = F.row_number().over(Window.partitionBy("patch").orderBy(F.desc("_exact"), "champion"))
+    down = F.row_number().over(Window.partitionBy("patch").orderBy("_exact", "champion"))
     ranked = change.select("patch", "champion", "change", up.alias("_up"), down.alias("_down"))
     ranked = ranked.where((F.col("_up") <= top) | (F.col("_down") <= top))
     directions = F.array(
@@ -189,12 +192,12 @@ def filtered_champion_stats(
     # Bounds are parsed from text as wall-clock times, independent of any time zone.
     lo = F.lit(dt.datetime.fromisoformat(start).isoformat(sep=" ")).cast("timestamp_ntz")
     hi = F.lit(dt.datetime.fromisoformat(end).isoformat(sep=" ")).cast("timestamp_ntz")
+    # Games are chosen first: a row without a league still belongs to its game.
     rows = raw.where((F.col("date") >= lo) & (F.col("date") < hi))
-    rows = rows.join(chosen, "league", "left_semi")
-    games = _distinct_games(rows)
-    stats = _win_stats(pro_picks(rows, vocab), ["champion"])
-    pick_rate = F.col("games") / F.lit(games) if games else F.lit(None).cast("double")
-    return stats.select("champion", "games", "wins", "win_rate", pick_rate.alias("pick_rate"))
+    games = rows.join(chosen, "league", "left_semi").select("gameid").distinct()
+    stats = _win_stats(pro_picks(raw, vocab).join(games, "gameid", "left_semi"), ["champion"])
+    total = games.agg(F.count(F.lit(1))).scalar()
+    return stats.select("champion", "games", "wins", "win_rate", (F.col("games") / total).alias("pick_rate"))
 
 
 def champion_side_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +209,26 @@ def champion_side_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats.select("champion", "side", "games", "wins", "win_rate", share.alias("side_share"))
 
 
+# Turns of a team's five picks in the draft of both teams.
+DRAFT_TURNS = {"Blue": [1, 4, 5, 8, 9], "Red": [2, 3, 6, 7, 10]}
+
+
+def pick_order_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each champion's picks and wins by its turn in the draft, 1 (first pick) to 10 (last pick).
+
+    A pick is looked up in its team's draft by exact name, first place first;
+    picks without a draft or a place in it are left out.
+    """
+    raw, drafts, vocab = _tables(spark, root, "pro_player_rows", "pro_drafts", "champion_vocab")
+    order = F.array(*(F.col(f"pick{k}") for k in range(1, 6))).alias("order")
+    drafts = drafts.where(F.col("side").isin(*DRAFT_TURNS)).select("gameid", "side", order).distinct()
+    picks = pro_picks(raw, vocab, extra=("side",)).join(drafts, ["gameid", "side"])
+    place = F.array_position("order", F.col("champion")).cast("int")
+    turns = F.when(F.col("side") == "Blue", F.lit(DRAFT_TURNS["Blue"])).otherwise(F.lit(DRAFT_TURNS["Red"]))
+    placed = picks.where(place > 0).withColumn("pick_position", F.get(turns, place - 1).cast("int"))
+    return _win_stats(placed, ["champion", "pick_position"])
+
+
 FORM_GAMES = 10
 
 
@@ -279,6 +302,10 @@ def bans_sql(source: str = "pro_player_rows", keys: str = "") -> str:
   WHERE b IN (SELECT champion FROM champion_vocab))"""
 
 
+# Distinct champions named by the player rows of a game, with or without a result.
+PICKED_SQL = f"""(
+  SELECT DISTINCT gameid, champion FROM pro_player_rows WHERE participantid BETWEEN 1 AND 10 AND {_IN_VOCAB})"""
+
 # Games, wins and win rate per champion.
 CHAMPION_WIN_RATES_SQL = f"""
 SELECT champion, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins,
@@ -289,7 +316,7 @@ FROM {picks_sql()} GROUP BY champion
 # Pick, ban and presence rates per vocabulary champion.
 PICK_BAN_RATES_SQL = f"""
 WITH ev AS (
-  SELECT gameid, champion, 1 AS p, 0 AS b FROM {picks_sql()}
+  SELECT gameid, champion, 1 AS p, 0 AS b FROM {PICKED_SQL}
   UNION ALL SELECT gameid, champion, 0, 1 FROM {bans_sql()}),
 g AS (SELECT gameid, champion, max(p) AS p, max(b) AS b FROM ev GROUP BY gameid, champion),
 c AS (SELECT champion, sum(p) AS picks, sum(b) AS bans, count(*) AS presence FROM g GROUP BY champion),
@@ -341,10 +368,10 @@ FROM r
 
 # Largest rises and falls of presence between consecutive patches.
 PATCH_META_SHIFT_SQL = f"""
-WITH pr AS (SELECT * FROM pro_player_rows WHERE patch IS NOT NULL),
+WITH pr AS (SELECT DISTINCT gameid, patch FROM pro_player_rows WHERE patch IS NOT NULL),
 ev AS (
-  SELECT patch, gameid, champion FROM {picks_sql("pr")}
-  UNION SELECT patch, gameid, champion FROM {bans_sql("pr", "patch,")}),
+  SELECT patch, gameid, champion
+  FROM (SELECT * FROM {PICKED_SQL} UNION SELECT gameid, champion FROM {bans_sql()}) JOIN pr USING (gameid)),
 pres AS (SELECT patch, champion, count(*) AS presence FROM ev GROUP BY patch, champion),
 games AS (SELECT patch, count(DISTINCT gameid) AS n FROM pr GROUP BY patch),
 ord AS (
@@ -353,19 +380,30 @@ ord AS (
   FROM games),
 grid AS (SELECT o.patch, o.prev, o.n, v.champion FROM ord o CROSS JOIN (SELECT DISTINCT champion FROM champion_vocab) v),
 cur AS (
-  SELECT g.patch, g.prev, g.champion, coalesce(p.presence, 0) / g.n AS rate
+  SELECT g.patch, g.prev, g.champion, g.n, coalesce(p.presence, 0) AS presence, coalesce(p.presence, 0) / g.n AS rate
   FROM grid g LEFT JOIN pres p ON p.patch = g.patch AND p.champion = g.champion),
 ch AS (
-  SELECT c.patch, c.champion, c.rate - b.rate AS change
+  SELECT c.patch, c.champion, c.rate - b.rate AS change, c.presence * b.n - b.presence * c.n AS exact
   FROM cur c JOIN cur b ON b.patch = c.prev AND b.champion = c.champion),
 r AS (
-  SELECT patch, 'up' AS direction, row_number() OVER (PARTITION BY patch ORDER BY change DESC, champion) AS rank,
+  SELECT patch, 'up' AS direction, row_number() OVER (PARTITION BY patch ORDER BY exact DESC, champion) AS rank,
          champion, change FROM ch
   UNION ALL
-  SELECT patch, 'down', row_number() OVER (PARTITION BY patch ORDER BY change ASC, champion), champion, change FROM ch)
+  SELECT patch, 'down', row_number() OVER (PARTITION BY patch ORDER BY exact ASC, champion), champion, change FROM ch)
 SELECT patch, direction, CAST(rank AS INTEGER) AS rank, champion, change FROM r WHERE rank <= 5
 """
 
+# Picks and wins per champion and turn in the draft.
+PICK_ORDER_SQL = f"""
+WITH d AS (SELECT DISTINCT gameid, side, [pick1, pick2, pick3, pick4, pick5] AS picks FROM pro_drafts),
+p AS (
+  SELECT p.champion, p.result, p.side, list_position(d.picks, p.champion) AS place
+  FROM {picks_sql()} p JOIN d ON p.gameid = d.gameid AND p.side = d.side WHERE p.side IN ('Blue', 'Red'))
+SELECT champion, CAST(CASE side WHEN 'Blue' THEN [1, 4, 5, 8, 9][place] ELSE [2, 3, 6, 7, 10][place] END AS INTEGER) AS pick_position,
+       count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins, count(*) FILTER (WHERE result = 1) / count(*) AS win_rate
+FROM p WHERE place > 0 GROUP BY ALL
+"""
+
 # Picks and wins at three levels of detail.
 META_ROLLUP_SQL = f"""
 SELECT CASE WHEN grouping(league) = 1 THEN 'all' WHEN grouping(patch) = 1 THEN 'league' ELSE 'league_patch' END AS level,
@@ -376,14 +414,14 @@ GROUP BY GROUPING SETS ((league, patch, champion), (league, champion), (champion
 
 # Champion stats within region KR, tier 1 and the default period.
 FILTERED_STATS_SQL = f"""
-WITH fr AS (
-  SELECT * FROM pro_player_rows
+WITH chosen AS (
+  SELECT DISTINCT gameid FROM pro_player_rows
   WHERE date >= TIMESTAMP '2026-03-01' AND date < TIMESTAMP '2026-09-01'
     AND league IN (SELECT league FROM leagues WHERE region = 'KR' AND tier = 1)),
-n AS (SELECT count(DISTINCT gameid) AS n FROM fr)
+n AS (SELECT count(*) AS n FROM chosen)
 SELECT champion, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins,
        count(*) FILTER (WHERE result = 1) / count(*) AS win_rate, count(*) / max(n.n) AS pick_rate
-FROM {picks_sql("fr")} CROSS JOIN n GROUP BY champion
+FROM {picks_sql()} CROSS JOIN n WHERE gameid IN (SELECT gameid FROM chosen) GROUP BY champion
 """
 
 _LATEST_LADDER = """(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Regions with a ladder crawl.
@@ -67,7 +67,8 @@ def read_ladder_csv(spark: SparkSession, folder: str, region: str) -> DataFrame:
 
     Columns are read as text and cast by name (no schema-inference pass);
     columns missing from the file come back null, and a result written as
-    0/1 or true/false both become booleans.
+    0/1 or true/false both become booleans. Without participant numbers, a
+    game's players are numbered as they stand in the file.
     """
     check_region(region)
     raw = spark.read.option("header", True).option("inferSchema", False).csv(f"{folder.rstrip('/')}/{region}.csv")
@@ -84,4 +85,7 @@ def read_ladder_csv(spark: SparkSession, folder: str, region: str) -> DataFrame:
             cols.append(F.col(name).cast(typ).alias(name))
     if "region" not in raw.columns:
         cols[1] = F.lit(region).alias("region")
+    if "participantId" not in raw.columns:
+        in_file = Window.partitionBy("matchID").orderBy(F.monotonically_increasing_id())
+        cols[2] = F.row_number().over(in_file).alias("participantId")
     return raw.select(*cols)

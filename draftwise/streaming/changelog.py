@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+def write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

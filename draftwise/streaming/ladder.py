@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from draftwise.operators.encode import in_vocabulary, normalize_aliases
+from draftwise.operators.ladder import latest_rows
 from draftwise.operators.matches import assemble_matches
 from draftwise.plans.datasets import ladder_rows_as_common
 from draftwise.plans.scoring import synergy_score_column
 from draftwise.session import ship_package
 from draftwise.sources.ladder import DEFAULT_LEAGUE_TAG
-from draftwise.streaming.changelog import read_all, read_latest, write_batch
-
-# Event-time retention of per-key state: a key's state is dropped once the
-# watermark on gameCreation passes its game start plus this period.
-RETENTION = "30 days"
-RETENTION_MS = 30 * 24 * 3600 * 1000
-
-
-def ladder_schema(spark: SparkSession, sample_path: str) -> StructType:
-    """Schema of the ladder rows, taken from an existing file of the crawl."""
-    return spark.read.parquet(sample_path).schema
-
+from draftwise.streaming.changelog import BATCH_COLUMN, read_all, read_latest, write_batch
 
 def ladder_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
     """Ladder rows arriving as Parquet files in ``path``, oldest file first."""
@@ -54,53 +39,39 @@ def instant_as_ntz(col) -> F.Column:
 EVENT = "_event_time"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+# Every stream here keeps its progress in tables, not in state: a micro-batch
+# writes what it has, reduced to one row per participant, under its own number, and
+# replaces that folder when it is run again. So nothing expires, and a row counts
+# however late it comes.
 
+_KEYS = ["matchID", "participantId"]
 
-# ---------------------------------------------------------------- first arrival of each participant row
 
+def _start(stream: DataFrame, sink, checkpoint: str, trigger):
+    q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return q.trigger(**(trigger or {"availableNow": True})).start()
 
-def first_arrivals(stream: DataFrame, retention: str = RETENTION, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Emit each (matchID, participantId) once: its row with the smallest ingested_at.
 
-    The state per key is one flag, kept until the watermark on gameCreation
-    passes the game's start plus ``retention``.
-    """
-    ship_package(stream.sparkSession)
-    schema = stream.schema
-    columns = schema.fieldNames()
-
-    def first(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(pdfs))
-        if state.exists:
-            return
-        row = rows.sort_values("ingested_at", kind="mergesort").iloc[[0]]
-        state.update((True,))
-        state.setTimeoutTimestamp(max(_ms(row["gameCreation"].iloc[0]) + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield row[columns]
-
-    return (
-        stream.withColumn(EVENT, ntz_as_instant("gameCreation"))
-        .withWatermark(EVENT, retention)
-        .groupBy("matchID", "participantId")
-        .applyInPandasWithState(first, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
-    )
+# ---------------------------------------------------------------- first arrival of each participant row
 
 
 def start_dedupe(stream: DataFrame, out_path: str, checkpoint: str, trigger=None):
-    """Write first arrivals to a Parquet sink (exactly once through the sink's commit log)."""
-    q = first_arrivals(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    q = q.outputMode("append")
-    q = q.trigger(**(trigger or {"availableNow": True}))
-    return q.start(out_path)
+    """Write each micro-batch's first row per (matchID, participantId)."""
+    columns = stream.columns
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*columns), F.struct("ingested_at")).alias("r")
+        write_batch(batch.groupBy(*_KEYS).agg(first).select("r.*"), out_path, batch_id)
+
+    return _start(stream, sink, checkpoint, trigger)
 
 
 def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path)
+    """One row per (matchID, participantId): its first arrival."""
+    rows = read_all(spark, out_path)
+    columns = [c for c in rows.columns if c != BATCH_COLUMN]
+    first = F.min_by(F.struct(*columns), F.struct("ingested_at", BATCH_COLUMN)).alias("r")
+    return rows.groupBy(*_KEYS).agg(first).select("r.*")
 
 
 # ---------------------------------------------------------------- champion win rates
@@ -109,27 +80,23 @@ def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
 def start_champion_win_rates(
     stream: DataFrame, vocab: DataFrame, aliases: DataFrame, out_path: str, checkpoint: str, trigger=None
 ):
-    """Count each first-arriving row with a result once, per region and champion.
-
-    Each micro-batch writes its partial counts to its own folder; the table is
-    the sum over folders, so a replayed batch cannot count twice.
-    """
-    arrivals = first_arrivals(stream.where(F.col("result").isNotNull()))
+    """Collect first arrivals with a result, champions under their vocabulary names."""
+    rows = stream.where(F.col("result").isNotNull()).select(*_KEYS, "region", "champion", "result", "ingested_at")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = in_vocabulary(normalize_aliases(batch.select("region", "champion", "result"), aliases), vocab)
-        partial = rows.groupBy("region", "champion").agg(
-            F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("result"), F.lit(1))).alias("wins")
-        )
-        write_batch(partial, out_path, batch_id)
+        first = F.min_by(F.struct("region", "champion", "result", "ingested_at"), F.struct("ingested_at")).alias("r")
+        firsts = batch.groupBy(*_KEYS).agg(first).select(*_KEYS, "r.*")
+        # A name outside the vocabulary stays, as null: it still blocks later arrivals.
+        known = in_vocabulary(normalize_aliases(firsts, aliases), vocab).select(*_KEYS, F.col("champion").alias("name"))
+        write_batch(firsts.join(known, _KEYS, "left").drop("champion"), out_path, batch_id)
 
-    q = arrivals.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return q.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(rows, sink, checkpoint, trigger)
 
 
 def read_champion_win_rates(spark: SparkSession, out_path: str) -> DataFrame:
-    g = read_all(spark, out_path).groupBy("region", "champion").agg(
-        F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins")
+    firsts = read_dedupe(spark, out_path).where(F.col("name").isNotNull())
+    g = firsts.groupBy("region", F.col("name").alias("champion")).agg(
+        F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("result"), F.lit(1))).alias("wins")
     )
     return g.withColumn("win_rate", F.col("wins") / F.col("games"))
 
@@ -140,51 +107,6 @@ def read_champion_win_rates(spark: SparkSession, out_path: str) -> DataFrame:
 _CURRENT = ["matchID", "region", "participantId", "teamID", "champion", "result", "ingested_at"]
 
 
-def current_game_rows(stream: DataFrame, retention: str = RETENTION, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """For every game touched by a micro-batch, emit its current rows.
-
-    The state of a game is the latest-arriving row of each participant; a
-    game's state is bounded by its participants and expires after
-    ``retention`` of event time.
-    """
-    ship_package(stream.sparkSession)
-    rows = stream.where(F.col("teamID").isNotNull() & F.col("result").isNotNull()).select(*_CURRENT, "gameCreation")
-    out_schema = rows.select(*_CURRENT).schema
-
-    def merge(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        new = pd.concat(list(pdfs))
-        current = json.loads(state.get[0]) if state.exists else {}
-        for r in new.sort_values("ingested_at", kind="mergesort").itertuples(index=False):
-            pid = str(int(r.participantId))
-            stamp = pd.Timestamp(r.ingested_at).isoformat()
-            if pid not in current or current[pid][4] <= stamp:
-                current[pid] = [r.region, int(r.teamID), r.champion, bool(r.result), stamp]
-        created = _ms(new["gameCreation"].min())
-        state.update((json.dumps(current),))
-        state.setTimeoutTimestamp(max(created + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(
-            {
-                "matchID": [key[0]] * len(current),
-                "region": [v[0] for v in current.values()],
-                "participantId": [int(k) for k in current],
-                "teamID": [v[1] for v in current.values()],
-                "champion": [v[2] for v in current.values()],
-                "result": [v[3] for v in current.values()],
-                "ingested_at": [pd.Timestamp(v[4]) for v in current.values()],
-            }
-        )
-
-    return (
-        rows.withColumn(EVENT, ntz_as_instant("gameCreation"))
-        .withWatermark(EVENT, retention)
-        .groupBy("matchID")
-        .applyInPandasWithState(merge, out_schema, "rows string", "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
-
 def start_ladder_matches(
     stream: DataFrame,
     vocab: DataFrame,
@@ -197,22 +119,28 @@ def start_ladder_matches(
 ):
     """Keep ladder match rows (and synergy predictions) current as rows arrive.
 
-    Every micro-batch re-assembles the games it touched from their current
-    rows and writes them, with a deletion marker for games that no longer
-    form a match, to its own changelog folder.
+    Player rows are kept under ``out_path/rows`` by day of play. Every
+    micro-batch re-assembles the games it touched from all their rows so far,
+    reading only those days, and writes them to ``out_path/matches``, with a
+    deletion marker for games that no longer form a match.
     """
     spark = stream.sparkSession
     ship_package(spark)
     score = synergy_score_column(spark, vectors)
+    rows = stream.where(F.col("teamID").isNotNull() & F.col("result").isNotNull())
+    rows = rows.select(*_CURRENT, F.to_date("gameCreation").alias("day"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        common = ladder_rows_as_common(batch, vocab, aliases, league_tag, keep_region=False)
-        regions = batch.groupBy(F.col("matchID").alias("gameid")).agg(F.max("region").alias("region"))
-        matches = assemble_matches(common)
+        write_batch(latest_rows(batch, _KEYS), f"{out_path}/rows", batch_id, "day")
+        new = read_all(spark, f"{out_path}/rows").where(F.col(BATCH_COLUMN) == batch_id)
+        days = [r.day for r in new.select("day").distinct().collect()]  # one row per day of play
+        so_far = read_all(spark, f"{out_path}/rows").where(F.col("day").isin(days) & (F.col(BATCH_COLUMN) <= batch_id))
+        touched = so_far.join(new.select("matchID").distinct(), "matchID", "left_semi")
+        current = latest_rows(touched.select(*_CURRENT), _KEYS)
         s = score("Blue_champions", "Red_champions")
-        scored = matches.withColumn("logit", s["blue_score"] - s["red_score"])
-        touched = regions.join(scored, "gameid", "left")
-        out = touched.select(
+        matches = assemble_matches(ladder_rows_as_common(current, vocab, aliases, league_tag))
+        regions = current.groupBy(F.col("matchID").alias("gameid")).agg(F.max("region").alias("region"))
+        out = regions.join(matches.withColumn("logit", s["blue_score"] - s["red_score"]), "gameid", "left").select(
             "gameid",
             "region",
             "league",
@@ -223,19 +151,18 @@ def start_ladder_matches(
             "logit",
             F.col("result").isNull().alias("deleted"),
         )
-        write_batch(out, out_path, batch_id)
+        write_batch(out, f"{out_path}/matches", batch_id)
 
-    q = current_game_rows(stream).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return q.trigger(**(trigger or {"availableNow": True})).start()
+    return _start(rows, sink, checkpoint, trigger)
 
 
 def read_ladder_matches(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["gameid"], tombstone="deleted")
+    latest = read_latest(spark, f"{out_path}/matches", ["gameid"], tombstone="deleted")
     return latest.select("gameid", "region", "league", "result", "Blue_champions", "Red_champions", "result_binary")
 
 
 def read_match_predictions(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["gameid"], tombstone="deleted")
+    latest = read_latest(spark, f"{out_path}/matches", ["gameid"], tombstone="deleted")
     full = (F.size("Blue_champions") == 5) & (F.size("Red_champions") == 5)
     return latest.where(full).select(
         "gameid", "logit", (F.col("logit") > 0).cast("int").alias("prediction"), "result_binary"
@@ -257,33 +184,25 @@ def hourly_windows(stream: DataFrame, allowance_hours: int = 2) -> DataFrame:
 def start_hourly_games(stream: DataFrame, out_path: str, late_path: str, checkpoint: str, trigger=None):
     """Count games and rows per region and hour; rows later than the allowance are dropped.
 
-    The acceptance rule is per row (ingested before the window end plus two
-    hours). A watermark of window plus allowance plus one hour on
-    gameCreation bounds the state: an accepted row is never older than that.
-    Dropped rows are written to ``late_path`` by a second, stateless query.
+    A row counts if it was ingested before its window's end plus the allowance.
+    Dropped rows are written to ``late_path`` by a second query.
     """
     rows = hourly_windows(stream)
-    counted = (
-        rows.where("accepted")
-        .withWatermark(EVENT, "4 hours")
-        .groupBy("region", "w", "matchID")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("region", instant_as_ntz(F.col("w.start")).alias("window_start"), "matchID", "rows")
-    )
+    accepted = rows.where("accepted").select("region", "window_start", "matchID")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
+        counted = batch.groupBy("region", "window_start", "matchID").agg(F.count(F.lit(1)).alias("rows"))
+        write_batch(counted, out_path, batch_id)
 
-    trig = trigger or {"availableNow": True}
-    q1 = counted.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint + "/counts")
     late = rows.where(~F.col("accepted")).select("region", "window_start", "matchID", "ingested_at")
     q2 = late.writeStream.format("parquet").option("checkpointLocation", checkpoint + "/late").outputMode("append")
-    return q1.trigger(**trig).start(), q2.trigger(**trig).start(late_path)
+    q1 = _start(accepted, sink, checkpoint + "/counts", trigger)
+    return q1, q2.trigger(**(trigger or {"availableNow": True})).start(late_path)
 
 
 def read_hourly_games(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = read_latest(spark, out_path, ["region", "window_start", "matchID"])
-    return latest.groupBy("region", "window_start").agg(
+    games = read_all(spark, out_path).groupBy("region", "window_start", "matchID").agg(F.sum("rows").alias("rows"))
+    return games.groupBy("region", "window_start").agg(
         F.count(F.lit(1)).alias("games"), F.sum("rows").cast("bigint").alias("rows")
     )
 

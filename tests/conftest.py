@@ -14,6 +14,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 PROJECT_TABLES = (
     "pro_player_rows",
+    "pro_drafts",
     "ladder_player_rows",
     "champion_vocab",
     "champion_aliases",

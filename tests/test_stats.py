@@ -19,6 +19,7 @@ CASES = [
     (S.late_arrivals, S.LATE_ARRIVALS_SQL),
     (S.champion_side_stats, S.SIDE_STATS_SQL),
     (S.player_form, S.PLAYER_FORM_SQL),
+    (S.pick_order_win_rates, S.PICK_ORDER_SQL),
 ]
 
 

@@ -90,3 +90,20 @@ def test_rows_after_the_allowance_are_dropped_and_reported(spark, tmp_path):
     assert counts == [("kr", T0, 1, 10)]
     dropped = [tuple(r) for r in L.read_dropped_rows(spark, drop).collect()]
     assert dropped == [("kr", T0, 10)]
+
+
+def test_a_row_that_is_weeks_late_completes_its_game(spark, tmp_path, lookups):
+    vocab, aliases, vectors = lookups
+    whole = _game("KRS_1", [f"c{i}" for i in range(10)], True, T0 + dt.timedelta(minutes=40))
+    later = _game("KRS_2", [f"c{i}" for i in range(10)], True, T0 + dt.timedelta(days=44), T0 + dt.timedelta(days=44))
+    last = [(*whole[9][:-1], T0 + dt.timedelta(days=45))]
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, [whole[:9], later, last])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    L.start_ladder_matches(L.ladder_stream(spark, landing, schema), vocab, aliases, vectors, out, ckpt).awaitTermination()
+    got = {r.gameid: list(r.Red_champions) for r in L.read_ladder_matches(spark, out).collect()}
+    assert got == {"KRS_1": [5, 6, 7, 8, 9], "KRS_2": [5, 6, 7, 8, 9]}
+    first, ckpt = str(tmp_path / "first"), str(tmp_path / "first-ckpt")
+    L.start_dedupe(L.ladder_stream(spark, landing, schema), first, ckpt).awaitTermination()
+    assert L.read_dedupe(spark, first).count() == 20
