@@ -29,6 +29,8 @@ MAX_REPEATS = 3
 #: The plan of a mix (a target and quotas per source) is made on the Spark driver for up to this many sources.
 MAX_SOURCES = 100_000
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Words per output shard, and shards at least.
+SHARD_WORDS, MIN_SHARDS = 10_000_000, 64
 
 
 def target_sizes(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEATS) -> np.ndarray:
@@ -127,7 +129,7 @@ class Mix:
         id_col: str = "doc_id",
         text_col: str = "text",
         source_col: str = "source",
-        shards: int = 64,
+        shards: int | None = None,
         seed: int = 0,
     ):
         """Measures the documents and plans the mix.
@@ -137,9 +139,9 @@ class Mix:
         a text is its number of words between ASCII white space; null has none. Documents
         that share an id stand in one block. A source without words has nothing
         to give: its documents pass once. The same input, weights and seed give
-        the same mix.
+        the same mix. Without ``shards`` their number follows the corpus.
         """
-        self.spark, self.shards, self.seed = documents.sparkSession, shards, seed
+        self.spark, self.seed = documents.sparkSession, seed
         self.id_col, self.text_col, self.source_col = id_col, text_col, source_col
         ship_package(self.spark)
         blocks = (
@@ -155,6 +157,7 @@ class Mix:
             raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
         names = [None if k == "1" else k[1:] for k in totals["key"]]
         dealt = [weights[n] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, n in enumerate(names)]
+        self.shards = shards or max(MIN_SHARDS, int(totals["size"].sum()) // SHARD_WORDS)
         totals["target"] = target_sizes(totals["size"].to_numpy(float), np.array(dealt, float))
         self.sources = self.spark.createDataFrame(totals, "key string, size bigint, target double")
 
