@@ -213,20 +213,34 @@ def champion_side_stats(spark: SparkSession, root: str) -> DataFrame:
 DRAFT_TURNS = {"Blue": [1, 4, 5, 8, 9], "Red": [2, 3, 6, 7, 10]}
 
 
-def pick_order_win_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Each champion's picks and wins by its turn in the draft, 1 (first pick) to 10 (last pick).
+def placed_picks(raw: DataFrame, drafts: DataFrame, vocab: DataFrame, extra=()) -> DataFrame:
+    """Picks with their turn in the draft, ``pick_position`` 1 (first pick) to 10 (last pick).
 
     A pick is looked up in its team's draft by exact name, first place first;
     picks without a draft or a place in it are left out.
     """
-    raw, drafts, vocab = _tables(spark, root, "pro_player_rows", "pro_drafts", "champion_vocab")
     order = F.array(*(F.col(f"pick{k}") for k in range(1, 6))).alias("order")
     drafts = drafts.where(F.col("side").isin(*DRAFT_TURNS)).select("gameid", "side", order).distinct()
-    picks = pro_picks(raw, vocab, extra=("side",)).join(drafts, ["gameid", "side"])
+    picks = pro_picks(raw, vocab, extra=("side", *extra)).join(drafts, ["gameid", "side"])
     place = F.array_position("order", F.col("champion")).cast("int")
     turns = F.when(F.col("side") == "Blue", F.lit(DRAFT_TURNS["Blue"])).otherwise(F.lit(DRAFT_TURNS["Red"]))
-    placed = picks.where(place > 0).withColumn("pick_position", F.get(turns, place - 1).cast("int"))
-    return _win_stats(placed, ["champion", "pick_position"])
+    return picks.where(place > 0).withColumn("pick_position", F.get(turns, place - 1).cast("int"))
+
+
+def pick_order_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each champion's picks and wins by its turn in the draft."""
+    tables = _tables(spark, root, "pro_player_rows", "pro_drafts", "champion_vocab")
+    return _win_stats(placed_picks(*tables), ["champion", "pick_position"])
+
+
+def counter_pick_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Each champion's wins when picked after its role opponent ('counter') and before it ('blind')."""
+    tables = _tables(spark, root, "pro_player_rows", "pro_drafts", "champion_vocab")
+    picks = placed_picks(*tables, extra=("position",)).where(F.col("position") != "team")
+    other = picks.select("gameid", "position", F.col("side").alias("o_side"), F.col("pick_position").alias("o_turn"))
+    faced = picks.join(other, ["gameid", "position"]).where(F.col("side") != F.col("o_side"))
+    timing = F.when(F.col("pick_position") > F.col("o_turn"), "counter").otherwise("blind")
+    return _win_stats(faced.withColumn("timing", timing), ["champion", "position", "timing"])
 
 
 FORM_GAMES = 10
@@ -470,3 +484,16 @@ SELECT playername, gameid, date,
 FROM g
 WINDOW w AS (PARTITION BY playername ORDER BY date, gameid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+# Wins of each champion when picked after or before its role opponent.
+COUNTER_TIMING_SQL = f"""
+WITH d AS (SELECT DISTINCT gameid, side, [pick1, pick2, pick3, pick4, pick5] AS picks FROM pro_drafts),
+p AS (
+  SELECT p.gameid, p.position, p.champion, p.result, p.side,
+         CASE p.side WHEN 'Blue' THEN [1, 4, 5, 8, 9] ELSE [2, 3, 6, 7, 10] END[list_position(d.picks, p.champion)] AS turn
+  FROM {picks_sql()} p JOIN d ON p.gameid = d.gameid AND p.side = d.side
+  WHERE p.side IN ('Blue', 'Red') AND p.position <> 'team' AND list_position(d.picks, p.champion) > 0)
+SELECT a.champion, a.position, CASE WHEN a.turn > b.turn THEN 'counter' ELSE 'blind' END AS timing, count(*) AS games,
+       count(*) FILTER (WHERE a.result = 1) AS wins, count(*) FILTER (WHERE a.result = 1) / count(*) AS win_rate
+FROM p a JOIN p b ON a.gameid = b.gameid AND a.position = b.position AND a.side <> b.side GROUP BY ALL
+"""

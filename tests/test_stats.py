@@ -20,6 +20,7 @@ CASES = [
     (S.champion_side_stats, S.SIDE_STATS_SQL),
     (S.player_form, S.PLAYER_FORM_SQL),
     (S.pick_order_win_rates, S.PICK_ORDER_SQL),
+    (S.counter_pick_timing, S.COUNTER_TIMING_SQL),
 ]
 
 
