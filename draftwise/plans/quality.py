@@ -63,26 +63,31 @@ def dedupe_ladder_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- professional checks
 
 
-def rows_per_game(spark: SparkSession, root: str) -> DataFrame:
+def rows_per_game(rows: DataFrame) -> DataFrame:
     """Complete rows per game, repeats included."""
-    return scan_pro_rows(spark, root).groupBy("gameid").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.groupBy("gameid").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def check_rows_per_game(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def wrong_row_counts(rows: DataFrame) -> DataFrame:
     """Games whose complete row count is not ten, with that count."""
-    bad = rows_per_game(spark, root).where(F.col("rows") != ROWS_PER_GAME)
-    return _strict(bad, strict, "games without ten complete rows")
+    return rows_per_game(rows).where(F.col("rows") != ROWS_PER_GAME)
+
+
+def check_rows_per_game(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Games of the professional table whose complete row count is not ten, with that count."""
+    return _strict(wrong_row_counts(scan_pro_rows(spark, root)), strict, "games without ten complete rows")
 
 
 def total_rows_check(spark: SparkSession, root: str) -> bool:
     """The whole-table check: complete rows equal ten times the distinct games among them."""
-    row = rows_per_game(spark, root).agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("g")).first()
+    games = rows_per_game(scan_pro_rows(spark, root))
+    row = games.agg(F.sum("rows").alias("n"), F.count(F.lit(1)).alias("g")).first()
     return (row["n"] or 0) == ROWS_PER_GAME * row["g"]
 
 
-def check_winner_agreement(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def winner_problems(rows: DataFrame) -> DataFrame:
     """(gameid, league) pairs whose teams disagree on the winner, lack a side, or mix results."""
-    rows = scan_pro_rows(spark, root).where(F.col("side").isin("Blue", "Red"))
+    rows = rows.where(F.col("side").isin("Blue", "Red"))
     blue, red = F.col("side") == "Blue", F.col("side") == "Red"
     won = F.col("result") == 1
     g = rows.groupBy("gameid", "league").agg(
@@ -104,8 +109,12 @@ def check_winner_agreement(spark: SparkSession, root: str, strict: bool = False)
         .when(~F.col("has_red"), F.lit("missing_red"))
         .when(disagree, F.lit("disagree"))
     )
-    out = g.select("gameid", "league", problem.alias("problem")).where(F.col("problem").isNotNull())
-    return _strict(out, strict, "games whose teams do not agree on the winner")
+    return g.select("gameid", "league", problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def check_winner_agreement(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Games of the professional table whose teams do not agree on the winner (see ``winner_problems``)."""
+    return _strict(winner_problems(scan_pro_rows(spark, root)), strict, "games whose teams do not agree on the winner")
 
 
 def quarantine_pro_games(spark: SparkSession, root: str) -> DataFrame:

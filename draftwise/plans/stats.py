@@ -116,7 +116,7 @@ def champion_weekly_trends(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _patch_order(patch: F.Column) -> F.Column:
+def patch_order(patch: F.Column) -> F.Column:
     """Numeric sort key of a patch name such as '26.04'."""
     parts = F.split(patch, r"\.")
     return F.transform(parts, lambda p: F.coalesce(p.try_cast("int") if hasattr(p, "try_cast") else p.cast("int"), F.lit(0)))
@@ -134,7 +134,7 @@ def patch_meta_shift(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
     patches = raw.where(F.col("patch").isNotNull()).select("gameid", "patch").distinct()
     games = patches.groupBy("patch").agg(F.count(F.lit(1)).alias("_games"))
-    games = games.withColumn("_order", _patch_order(F.col("patch")))
+    games = games.withColumn("_order", patch_order(F.col("patch")))
     presence = _pick_ban_presence(raw, vocab, patches).select("patch", "champion", "presence")
     names = [r.champion for r in collect_bounded(vocab.select("champion").distinct(), 100_000, "vocabulary")]
     grid = games.select("patch", "_order", "_games", F.explode(F.lit(sorted(names))).alias("champion"))
@@ -438,7 +438,7 @@ SELECT champion, count(*) AS games, count(*) FILTER (WHERE result = 1) AS wins,
 FROM {picks_sql()} CROSS JOIN n WHERE gameid IN (SELECT gameid FROM chosen) GROUP BY champion
 """
 
-_LATEST_LADDER = """(
+LATEST_LADDER = """(
   SELECT * FROM ladder_player_rows
   QUALIFY row_number() OVER (PARTITION BY matchID, participantId ORDER BY ingested_at DESC) = 1)"""
 
@@ -446,7 +446,7 @@ _LATEST_LADDER = """(
 LADDER_TIER_STATS_SQL = f"""
 WITH c AS (
   SELECT l.region, l.tier, coalesce(a.champion, l.champion) AS champion, l.result
-  FROM {_LATEST_LADDER} l LEFT JOIN champion_aliases a ON l.champion = a.alias WHERE l.result IS NOT NULL)
+  FROM {LATEST_LADDER} l LEFT JOIN champion_aliases a ON l.champion = a.alias WHERE l.result IS NOT NULL)
 SELECT region, tier, champion, count(*) AS games, count(*) FILTER (WHERE result) AS wins,
        count(*) FILTER (WHERE result) / count(*) AS win_rate
 FROM c WHERE {_IN_VOCAB} GROUP BY region, tier, champion
@@ -458,7 +458,7 @@ WITH d AS (
   SELECT region, CAST(gameCreation AS DATE) AS day,
          CAST(floor(date_diff('microsecond', gameCreation + to_seconds(gameDuration), ingested_at) / 1000000.0) AS BIGINT)
            AS delay
-  FROM {_LATEST_LADDER})
+  FROM {LATEST_LADDER})
 SELECT region, day, count(*) AS rows, count(*) FILTER (WHERE delay > 3600) AS late_rows, max(delay) AS max_delay_s
 FROM d GROUP BY region, day
 """

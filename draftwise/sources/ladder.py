@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from draftwise.sources.text import field, open_csv
+
 # Regions with a ladder crawl.
 REGIONS = ("kr", "na", "eu", "europe")
 
@@ -71,7 +73,10 @@ def read_ladder_csv(spark: SparkSession, folder: str, region: str) -> DataFrame:
     game's players are numbered as they stand in the file.
     """
     check_region(region)
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(f"{folder.rstrip('/')}/{region}.csv")
+    opened = open_csv(spark, f"{folder.rstrip('/')}/{region}.csv")
+    # Where a row stands: tasks may take the files, and the parts of a file, in any order.
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    raw = opened.select(*[field(c) for c in opened.columns], place.alias("_place"))
     cols = []
     for name, typ in LADDER_COLUMNS.items():
         if name not in raw.columns:
@@ -86,6 +91,6 @@ def read_ladder_csv(spark: SparkSession, folder: str, region: str) -> DataFrame:
     if "region" not in raw.columns:
         cols[1] = F.lit(region).alias("region")
     if "participantId" not in raw.columns:
-        in_file = Window.partitionBy("matchID").orderBy(F.monotonically_increasing_id())
+        in_file = Window.partitionBy("matchID").orderBy("_place")
         cols[2] = F.row_number().over(in_file).alias("participantId")
     return raw.select(*cols)

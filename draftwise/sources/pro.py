@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftwise.sources.text import field, open_csv
+
 # The six columns of the match pipeline and their declared types.
 PRO_COLUMNS: dict[str, str] = {
     "gameid": "string",
@@ -49,6 +51,8 @@ def read_pro_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with a header as strings; ``scan_pro_rows`` then casts by name.
 
     Reading every column as a string and binding by name avoids the positional
-    binding of a partial schema and the extra pass of schema inference.
+    binding of a partial schema and the extra pass of schema inference. Empty
+    fields are null.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = open_csv(spark, path)
+    return raw.select(*[field(c) for c in raw.columns])
