@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftwise.plans.datasets import pro_matches_from
-from draftwise.sources.versioned import VersionedTable, merge_by_key
+from draftwise.sources.versioned import VersionedTable, newest
 
 
 def write_match_table(spark: SparkSession, raw_rows: DataFrame, vocab: DataFrame, path: str) -> VersionedTable:
@@ -16,5 +16,13 @@ def write_match_table(spark: SparkSession, raw_rows: DataFrame, vocab: DataFrame
 
 
 def upsert_matches(table: VersionedTable, raw_rows: DataFrame, vocab: DataFrame) -> int:
-    """Merge the matches of a new export by gameid: reappearing games are replaced, new ones added."""
-    return merge_by_key(table, pro_matches_from(raw_rows, vocab), ("gameid",))
+    """Merge the matches of a new export by gameid: reappearing games are replaced, new ones added.
+
+    Only the new matches are written. Merging the same export again changes nothing.
+    """
+    return table.write(pro_matches_from(raw_rows, vocab))
+
+
+def read_match_table(table: VersionedTable) -> DataFrame:
+    """Every game's matches as the last export that had it left them."""
+    return newest(table.changes())

@@ -1,15 +1,20 @@
-"""A Parquet table kept as numbered versions, for merges that replace rows by key.
+"""A Parquet table kept as numbered versions.
+
+A version is either the whole table or, for a table that is merged by key, only the
+rows that changed. A merge then writes no more than its own rows, however large the
+table is, and ``newest`` picks each key's last rows when the table is read.
 
 Each write lands in a fresh hidden folder and is then renamed to
 ``v=<n>``; a rename is atomic on HDFS and local file systems, so readers
-always see a complete version. ``read`` returns the newest version.
+always see a complete version.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -44,11 +49,17 @@ class VersionedTable:
         return older[-1] if older else None
 
     def read(self, version: int | None = None) -> DataFrame:
+        """One version alone, by default the newest."""
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no version of {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
+    def changes(self, last: int | None = None) -> DataFrame:
+        """The rows of all versions, up to ``last`` if given, with their version ``v``."""
+        rows = self.spark.read.parquet(self.path)
+        return rows if last is None else rows.where(F.col("v") <= last)
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next one) and return its number.
 
@@ -65,13 +76,7 @@ class VersionedTable:
         return version
 
 
-def merge_by_key(table: VersionedTable, updates: DataFrame, keys=("gameid",)) -> int:
-    """Replace rows whose key appears in ``updates`` and add new keys, as a new version.
-
-    Keys come from ``updates``; the current rows of other keys are kept. The
-    anti-join and the union are one job; merging the same updates twice gives
-    the same table.
-    """
-    current = table.read()
-    kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    return table.write(updates.unionByName(kept.select(*updates.columns)))
+def newest(changes: DataFrame, keys=("gameid",)) -> DataFrame:
+    """Of the rows of all versions, those of the newest version that has their key."""
+    last = F.max("v").over(Window.partitionBy(*keys))
+    return changes.withColumn("_last", last).where(F.col("v") == F.col("_last")).drop("v", "_last")

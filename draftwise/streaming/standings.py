@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftwise.plans.datasets import pro_matches_from
-from draftwise.sources.versioned import VersionedTable
+from draftwise.sources.versioned import VersionedTable, newest
 
 STANDING_KEYS = ["league", "teamname"]
 
@@ -62,36 +62,32 @@ def start_league_standings(
 ):
     """Keep per-league standings current; a re-exported game replaces its earlier version.
 
-    Each micro-batch merges its games into a versioned game table by gameid
-    and merges the change in counts (new results minus replaced ones) into a
-    versioned standings table. Replaying a batch after a restart finds its
-    games already present and merges a zero change.
+    Each micro-batch adds its games to the game table and merges the change in
+    counts (new results minus the ones they replace) into the standings. Earlier games
+    are read to find the replaced results, but never written again. A batch that is
+    replayed after a restart finds its versions in place and changes nothing.
     """
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Batch b turns version <= b of both tables into version b + 1. A replay
+        # Batch b reads versions up to b of both tables and writes version b + 1. A replay
         # of b reads the same inputs and finds version b + 1 already published.
         games = VersionedTable(spark, games_path)
         table = VersionedTable(spark, standings_path)
         target = batch_id + 1
         if games.has(target) and table.has(target):
             return
-        prev_games = games.at_or_before(batch_id)
         prev_table = table.at_or_before(batch_id)
         new = game_results(batch, vocab).persist()
         try:
             ids = new.select("gameid")
-            valid_new = new.where(~F.col("deleted")).drop("deleted")
-            delta = team_rows(valid_new, 1)
-            kept = None
-            if prev_games is not None:
-                current = games.read(prev_games)
-                delta = delta.unionByName(team_rows(current.join(ids, "gameid", "left_semi"), -1))
-                kept = current.join(ids, "gameid", "left_anti")
+            delta = team_rows(new.where(~F.col("deleted")), 1)
+            if games.at_or_before(batch_id) is not None:
+                replaced = newest(games.changes(batch_id).join(ids, "gameid", "left_semi"))
+                delta = delta.unionByName(team_rows(replaced.where(~F.col("deleted")), -1))
             old_standings = table.read(prev_table) if prev_table is not None else None
             table.write(merge_standings(old_standings, delta), target)
-            games.write(valid_new if kept is None else valid_new.unionByName(kept.select(*valid_new.columns)), target)
+            games.write(new, target)
         finally:
             new.unpersist()
 
