@@ -3,7 +3,9 @@
 Every pair of neighbouring words is a k-mer, numbered by its occurrence in the
 text. A hash deals the numbered k-mers to the components of the fingerprint,
 two halves each; every half keeps its smallest one, and a component is the
-hash of its two k-mers in text order. Moving text around changes the order and the
+hash of its two k-mers in text order. Short texts leave halves empty. These borrow
+from other halves, so a component of any text with two k-mers has two
+different ones. Moving text around changes the order and the
 occurrence numbers, which a plain MinHash wouldn't notice.
 
 Everything here is DataFrame functions. Documents are laid out once by ranges
@@ -12,6 +14,8 @@ of ids; all later steps work inside these ranges and need no further shuffle.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +36,29 @@ def kmers(text: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
+def _filled(halves: Column, count: int, last: Column) -> Column:
+    """``a, b`` for each component: the k-mers of its two halves, different ones if the text has two.
+
+    ``halves`` has ``count`` entries, null where empty. An empty half tries the others in an
+    order of its own and takes the first k-mer it finds, so texts with the same
+    k-mers borrow alike. ``last`` is for texts whose k-mers are all in one half.
+    """
+    draw = random.Random(5)
+    # Exclusive or with every number below a power of two reaches every half once.
+    steps = [0, *sorted(range(1, 1 << (count - 1).bit_length()), key=lambda _: draw.random())]
+
+    def component(i: Column) -> Column:
+        return F.coalesce(*(F.get(halves, (2 * i).bitwiseXOR(F.lit(step))) for step in steps))
+
+    def other(a: Column, i: Column) -> Column:
+        tried = (F.get(halves, (2 * i + 1).bitwiseXOR(F.lit(step))) for step in steps)
+        return F.struct(a.alias("a"), F.coalesce(*(F.nullif(b, a) for b in tried), F.nullif(last, a)).alias("b"))
+
+    return F.transform(F.transform(F.sequence(F.lit(0), F.lit(count // 2 - 1)), component), other)
+
+
 def fingerprints(texts: DataFrame, keys: list[str], components: int = COMPONENTS) -> DataFrame:
-    """``keys, fingerprint`` for every row of ``texts`` (``keys, text``), an array of at most ``components`` numbers.
+    """``keys, fingerprint`` for every row of ``texts`` (``keys, text``), an array of ``components`` numbers.
 
     ``keys`` must name each text once. If ``texts`` is partitioned by some of
     them, nothing is shuffled. An empty text has one k-mer, the empty word.
@@ -45,20 +70,26 @@ def fingerprints(texts: DataFrame, keys: list[str], components: int = COMPONENTS
     numbered = rows.select(*keys, "at", F.xxhash64("kmer", F.row_number().over(same)).alias("h"))
     # Hash and place in one number, so that the smallest hash brings its place along.
     packed = F.col("h").bitwiseAND(F.lit(~at)).bitwiseOR(F.least("at", F.lit(at)).cast("bigint"))
-    half = F.pmod(F.shiftright("h", _POSITION_BITS), F.lit(2 * components))
+    count = 2 * components
+    half = F.pmod(F.shiftright("h", _POSITION_BITS), F.lit(count)).cast("int")
     chosen = (
         numbered.select(*keys, packed.alias("packed"), half.alias("half"))
-        .groupBy(*keys, F.shiftright("half", 1).cast("int").alias("component"))
-        .agg(
-            F.min(F.when(F.col("half") % 2 == 0, F.col("packed"))).alias("a"),
-            F.min(F.when(F.col("half") % 2 == 1, F.col("packed"))).alias("b"),
-        )
+        .groupBy(*keys, "half")
+        .agg(F.min("packed").alias("least"), F.max("packed").alias("most"))
+        .groupBy(*keys)
+        .agg(F.collect_list("half").alias("half"), F.collect_list("least").alias("least"), F.max("most").alias("most"))
     )
-    place_a, place_b = (F.coalesce(F.col(c).bitwiseAND(F.lit(at)), F.lit(at + 1)) for c in ("a", "b"))
-    code_a, code_b = (F.shiftright(c, _POSITION_BITS) for c in ("a", "b"))
-    ordered = F.when(place_a <= place_b, F.xxhash64(code_a, code_b)).otherwise(F.xxhash64(code_b, code_a))
-    value = F.shiftleft(F.col("component").cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(ordered, 32))
-    return chosen.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("fingerprint"))
+    places = F.sequence(F.lit(0), F.lit(count - 1))
+    halves = F.transform(places, lambda i: F.get("least", F.array_position("half", i).cast("int") - 1))
+    pairs = chosen.select(*keys, "most", halves.alias("halves")).select(*keys, _filled(F.col("halves"), count, F.col("most")).alias("pairs"))
+
+    def value(pair: Column, component: Column) -> Column:
+        place_a, place_b = (F.coalesce(pair[c].bitwiseAND(F.lit(at)), F.lit(at + 1)) for c in ("a", "b"))
+        code_a, code_b = (F.shiftright(pair[c], _POSITION_BITS) for c in ("a", "b"))
+        ordered = F.when(place_a <= place_b, F.xxhash64(code_a, code_b)).otherwise(F.xxhash64(code_b, code_a))
+        return F.shiftleft(component.cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(ordered, 32))
+
+    return pairs.select(*keys, F.transform("pairs", value).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -212,6 +212,20 @@ def test_order_minhash(documents, texts, empty):
     assert order_minhash.edited_fingerprints(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [4, 50, 243, 2000])
+def test_order_minhash_notices_swapped_halves(spark, length):
+    rng = random.Random(length)
+    rows = []
+    for i in range(60):
+        words = _words(rng, length, 10**6).split()
+        rows += [(i, 0, " ".join(words)), (i, 1, " ".join(words[length // 2 :] + words[: length // 2]))]
+    found = order_minhash.fingerprints(spark.createDataFrame(rows, "id int, version int, text string"), ["id", "version"]).collect()
+    prints = {(r.id, r.version): r.fingerprint for r in found}
+    assert {len(set(p)) for p in prints.values()} == {order_minhash.COMPONENTS}
+    alike = [len(set(prints[i, 0]) & set(prints[i, 1])) / order_minhash.COMPONENTS for i in range(60)]
+    assert np.mean(alike) < 0.58  # two places in one half of the text keep their order: half of all pairs
+
+
 def test_language_evidence(spark):
     known = [("the house and the garden of the king", "en"), ("das haus und der garten des herrn", "de")] * 20
     names, table = language_id.learn_languages(spark.createDataFrame(known, "text string, lang string"))
