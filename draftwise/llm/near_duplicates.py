@@ -2,11 +2,11 @@
 
 1. Every text gets 64 MinHash values, read as 16 labels of four values. Equal
    texts are one row from here on.
-2. An LSH forest: each label is a path in one of 16 prefix tries. Spark sorts
-   the texts by trie and path, so the texts with the longest common prefix are
-   neighbours. A text is linked to its next neighbours down to the prefix
-   length that reaches the target recall, if their sketches look alike at all.
-   Sorting spreads any number of near copies over many tasks.
+2. An LSH forest: each label is a path in one of 16 prefix tries. Texts meet in
+   a trie if their paths share the prefix length that reaches the target
+   recall. All texts that meet are linked, directly or through others, if their
+   sketches look alike at all. Crowded prefixes are cut into blocks and compared
+   block against block, in many tasks.
 3. Linked texts form candidate groups. Inside a group all pairs are verified
    exactly, by a matrix of common shingles. Large groups are cut into blocks and
    verified block against block, so a task's memory is bounded; only counts
@@ -31,8 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES, DEPTH = 16, 4
 TARGET_RECALL = 0.9999
-#: Neighbours in path order that a text is compared with.
-NEIGHBOURS = 3
+#: Texts in a block of a crowded prefix. Crowds are measured on one text in ``CROWD_SAMPLE``; all texts are compared.
+CROWD_TEXTS, CROWD_SAMPLE = 8192, 16
 #: Texts and shingles in a block of a large group.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 400_000
 _FACTORS = np.random.default_rng(7919).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,8 +97,42 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
 
-def _neighbours(prefix: int, alike: float):
-    """Links texts to the next ones in path order; input is sorted by tree, path."""
+def _connected(sketch: np.ndarray, alike: float) -> tuple[list[int], list[int]]:
+    """Links that connect all texts with alike sketches, directly or through others."""
+    rest, columns = np.arange(len(sketch)), np.ascontiguousarray(sketch.T)
+    one, two, todo = [], [], []
+    while len(rest):
+        if not todo:
+            todo.append(int(rest[0]))
+            rest, columns = rest[1:], columns[:, 1:]
+        i = todo.pop()
+        near = (columns == sketch[i][:, None]).sum(0, dtype=np.uint8) >= alike * len(columns)
+        if near.any():
+            found = rest[near].tolist()
+            one += [i] * len(found)
+            two += found
+            todo += found
+            rest, columns = rest[~near], columns[:, ~near]
+    return one, two
+
+
+def _meetings(alike: float):
+    """Links texts that meet and look alike; input is ``meeting, text_key, sketch``, sorted by meeting."""
+
+    def links(batch: pa.RecordBatch) -> pa.RecordBatch:
+        meeting, sketch = batch.column(0).to_numpy(), _matrix(batch.column(2), TREES * DEPTH)
+        same = meeting[1:] == meeting[:-1]
+        near = same & ((sketch[1:] == sketch[:-1]).mean(1) >= alike)
+        one = np.flatnonzero(near)
+        two = one + 1
+        # Where all neighbours are alike, they connect the whole meeting.
+        edges = np.concatenate([[0], np.flatnonzero(~same) + 1, [len(meeting)]])
+        for k in np.unique(np.searchsorted(edges, np.flatnonzero(same & ~near), "right")):
+            first, end = edges[k - 1], edges[k]
+            if end - first > 2:
+                a, b = _connected(sketch[first:end], alike)
+                one, two = np.append(one, np.array(a, np.int64) + first), np.append(two, np.array(b, np.int64) + first)
+        return pa.record_batch([batch.column(1).take(pa.array(one)), batch.column(1).take(pa.array(two))], names=["a", "b"])
 
     def run(batches):
         last = None
@@ -107,14 +141,13 @@ def _neighbours(prefix: int, alike: float):
                 continue
             if last is not None:
                 batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-            path = _matrix(batch.column(0), 1 + 4 * DEPTH)[:, : 1 + 4 * prefix]
-            sketch = _matrix(batch.column(2), TREES * DEPTH)
-            for step in range(1, NEIGHBOURS + 1):
-                same = (path[step:] == path[:-step]).all(1)
-                at = np.flatnonzero(same)
-                at = at[(sketch[at] == sketch[at + step]).mean(1) >= alike]
-                yield pa.record_batch([batch.column(1).take(pa.array(at)), batch.column(1).take(pa.array(at + step))], names=["a", "b"])
-            last = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
+            meeting = batch.column(0).to_numpy()
+            whole = int(np.searchsorted(meeting, meeting[-1]))  # the last meeting may go on in the next batch
+            if whole:
+                yield links(batch.slice(0, whole))
+            last = batch.slice(whole)
+        if last is not None:
+            yield links(last)
 
     return run
 
@@ -214,18 +247,26 @@ def near_duplicate_classes(
         F.min("n_shingles").alias("n_shingles"),
         F.min(F.struct("paths", "sketch")).alias("s"),
     )
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    paths = texts.select("text_key", "s", trees.alias("tree")).select(
-        F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(s.paths, tree * {4 * DEPTH} + 1, {4 * DEPTH})")).alias("path"),
-        "text_key",
-        "s.sketch",
-    )
-    # Three standard errors below the threshold; unlike texts that meet by chance stay apart.
-    alike = similarity - 3 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
+    # Six standard errors below the threshold: only texts that meet by chance stay apart.
+    alike = similarity - 6 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
+    prefix = F.expr(f"substring(s.paths, tree * {4 * DEPTH} + 1, {4 * shortest_prefix(similarity)})")
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+
+    def met(some: DataFrame) -> DataFrame:
+        return some.select("text_key", "s", trees).select(F.xxhash64("tree", prefix).alias("prefix"), "text_key", "s.sketch")
+
+    sample = signed.where(F.pmod(F.xxhash64("text_key"), F.lit(CROWD_SAMPLE)) == 0).select("text_key", F.struct("paths", "sketch").alias("s"))
+    crowds = met(sample.dropDuplicates(["text_key"])).groupBy("prefix").agg(F.ceil(F.count(F.lit(1)) * CROWD_SAMPLE / CROWD_TEXTS).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks"))
     links = (
-        paths.repartitionByRange("path", "text_key")
-        .sortWithinPartitions("path", "text_key")
-        .mapInArrow(_neighbours(shortest_prefix(similarity), alike), "a binary, b binary")
+        met(texts)
+        .join(F.broadcast(crowds.where("blocks > 1")), "prefix", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .select("prefix", "text_key", "sketch", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select(F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "text_key", "sketch")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(_meetings(alike), "a binary, b binary")
         .distinct()
     )
     groups = components(links)

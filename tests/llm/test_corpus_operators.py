@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from draftwise.llm import (
@@ -118,6 +119,28 @@ def test_near_duplicates(documents, texts, empty, monkeypatch):
     assert kept.columns == documents.columns and kept.count() == len({r.class_id for r in got.values()})
 
 
+@pytest.mark.parametrize("crowd", [8192, 3])
+def test_near_duplicates_at_the_threshold(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", crowd)
+    rng = random.Random(1)
+    rows = []
+    for i in range(0, 10_000, 2):
+        words = _words(rng, 22, 10**6)
+        rows += [(i, words), (i + 1, f"{words.rsplit(' ', 2)[0]} other {i}")]  # 16 of 20 shingles in common
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert [r.doc_id for r in got if r.class_id != r.doc_id - r.doc_id % 2] == []
+
+
+def test_texts_meet_past_unlike_ones():
+    sketches = np.random.default_rng(2).integers(0, 256, (40, 64), np.uint8)
+    sketches[31, :50] = sketches[3, :50]
+    names = [bytes([i]) for i in range(40)]
+    columns = [pa.array([7] * 40), pa.array(names, pa.binary()), pa.array([s.tobytes() for s in sketches], pa.binary())]
+    batch = pa.record_batch(columns, names=["meeting", "text_key", "sketch"])
+    found = near_duplicates._meetings(0.5)([batch.slice(0, 10), batch.slice(10, 15), batch.slice(25)])
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == [(names[3], names[31])]
+
+
 def test_benchmark_passages(spark, documents, texts, empty):
     long, short = " ".join(texts[0].split()[:40]) + " w1 w2 w3", " ".join(texts[1].split()[:3])
     items = [("long", long), ("short", short), ("none", None), ("blank", "!"), ("again", long)]
