@@ -84,8 +84,12 @@ def visible_text(html: Column) -> Column:
 
 
 def declared_language(html: Column) -> Column:
-    """The two or three letters of ``<html lang=...>``, lower case; empty if there are none."""
-    return F.lower(F.regexp_extract(F.substring(F.coalesce(html, F.lit("")), 1, 4096), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
+    """The two or three letters of ``<html lang=...>``, lower case; empty if there are none.
+
+    The tag may stand anywhere in the page, but not in a comment, script or style.
+    """
+    markup = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->", " ")
+    return F.lower(F.regexp_extract(markup, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
 
 
 def host_of(url: Column) -> Column:

@@ -258,3 +258,9 @@ def test_language_evidence(spark):
     got = {r.page_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, "page_id int, url string, html string"), names, table).collect()}
     assert len(got) == 33 and got[0].lang == "de" and got[51].lang == "en"
     assert got[50].lang == "de"  # nothing but its host speaks for it
+
+
+def test_declared_language_after_a_long_start(spark):
+    starts = ["<!-- <html lang='fr'> " + "x" * 5000 + " -->", "<script>" + "x" * 5000 + "</script>", " \n" * 2500, ""]
+    pages = spark.createDataFrame([(s + "<html class='a' lang='de-AT'><p>x</p></html>",) for s in starts] + [("<p>x</p>",), (None,)], "html string")
+    assert [r[0] for r in pages.select(language_id.declared_language(pages["html"])).collect()] == ["de"] * 4 + ["", ""]
