@@ -54,7 +54,7 @@ def _cuts(keyed: DataFrame, parts: DataFrame) -> DataFrame:
     found = parts.select("part", F.lit(0).cast("bigint").alias("prefix"), F.lit(0).cast("bigint").alias("below"), "goal")
     for number in range(_DIGITS):
         shift = (_DIGITS - number) * _DIGIT_BITS
-        open_rows = keyed.join(found, "part").where(F.shiftright("key", shift) == F.col("prefix"))
+        open_rows = keyed.join(F.broadcast(found), "part").where(F.shiftright("key", shift) == F.col("prefix"))
         sums = open_rows.groupBy("part", "prefix", "below", "goal", _digit(number).alias("digit")).agg(F.sum("weight").alias("weight"))
         running = F.col("below") + F.sum("weight").over(Window.partitionBy("part").orderBy("digit"))
         reached = sums.withColumn("above", running).where("above >= goal")
@@ -73,7 +73,10 @@ def _cuts(keyed: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One level of the tree: every part that stands for several shards becomes two."""
+    """One level of the tree: every part that stands for several shards becomes two.
+
+    The tables of parts and cuts have a few numbers per shard, so they are broadcast: a million shards take 50 MB.
+    """
     spans = rows.where("shards > 1").groupBy("part", "shards").agg(
         F.sum("weight").alias("total"), *[F.min(n).alias(f"{n}_low") for n in names], *[F.max(n).alias(f"{n}_high") for n in names]
     )
@@ -87,9 +90,9 @@ def _split(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     steps = (1 << _PART_BITS) - 1
     place = F.when(F.col("width") > 0, F.floor((axis - F.col("low")) / F.col("width") * steps)).otherwise(0).cast("bigint")
     key = F.shiftleft(place, 2 * _PART_BITS) + F.shiftleft("text_hash", _PART_BITS) + F.col("own_hash")
-    keyed = rows.join(parts.drop("goal"), "part").select("part", key.alias("key"), "weight")
+    keyed = rows.join(F.broadcast(parts.drop("goal")), "part").select("part", key.alias("key"), "weight")
     cuts = _cuts(keyed, parts)
-    placed = rows.join(parts.drop("goal").join(cuts, "part"), "part", "left")
+    placed = rows.join(F.broadcast(parts.drop("goal").join(cuts, "part")), "part", "left")
     right = key >= F.col("cut")
     return placed.select(
         *[c for c in rows.columns if c not in ("part", "shards")],
@@ -127,14 +130,14 @@ def assign_shards(
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(F.col(id_col)).bitwiseAND(mask).alias("own_hash"),
         *[_coordinate(documents, d).alias(n) for d, n in zip(dimensions, names, strict=True)],
-    ).withColumn("text_hash", F.xxhash64("text_crc32", "weight").bitwiseAND(mask))
+    ).withColumns({"text_hash": F.xxhash64("text_crc32", "weight").bitwiseAND(mask), "part": F.lit(0)})
     folder = scratch_path(spark, "shards")
     rows.write.parquet(f"{folder}/0")
     rows = spark.read.parquet(f"{folder}/0")
     if shards is None:
         total = rows.agg(F.sum("weight")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
-    rows = rows.withColumns({"part": F.lit(0), "shards": F.lit(shards)})
+    rows = rows.withColumn("shards", F.lit(shards))
     for level in range(1, max(shards - 1, 0).bit_length() + 1):
         _split(rows, names).write.parquet(f"{folder}/{level}")
         rows = spark.read.parquet(f"{folder}/{level}")
