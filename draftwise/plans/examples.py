@@ -110,9 +110,8 @@ def epoch_batches_from(
 def epoch_batches(
     spark: SparkSession, root: str, seed=0, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Epoch orders and batch numbers of the training split."""
-    train = build_dataset(spark, root).where(F.col("split") == "train")
-    return epoch_batches_from(train, seed, epochs, batch_size)
+    """Epoch orders and batch numbers of the training split, which is saved once and read by every epoch."""
+    return epoch_batches_from(load_split(spark, root, "train"), seed, epochs, batch_size)
 
 
 # ---------------------------------------------------------------- the same results as plain SQL (DuckDB dialect)

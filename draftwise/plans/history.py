@@ -45,11 +45,16 @@ def with_earlier_record(picks: DataFrame) -> DataFrame:
     return joined.withColumns(record).drop("day", "day_games", "day_wins", "today_games", "today_wins")
 
 
-def history_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """Every full professional match with both sides' mean earlier win rate and the winner it predicts."""
+def dated_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Professional matches with two full rosters, each with its ``start``."""
     full = (F.size("Blue_champions") == ROSTER_SIZE) & (F.size("Red_champions") == ROSTER_SIZE)
     starts = read_table(spark, root, "pro_player_rows").groupBy("gameid").agg(F.min("date").alias("start"))
-    matches = pro_matches(spark, root).where(full).join(starts, "gameid")
+    return pro_matches(spark, root).where(full).join(starts, "gameid")
+
+
+def history_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Every full professional match with both sides' mean earlier win rate and the winner it predicts."""
+    matches = dated_matches(spark, root)
     blue_won = F.col("result_binary") == 1
     both = F.concat(_picks("Blue_champions", "Blue", blue_won), _picks("Red_champions", "Red", ~blue_won))
     picks = matches.select("gameid", "league", "result_binary", "start", F.explode(both).alias("pick"))

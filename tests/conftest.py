@@ -16,6 +16,9 @@ PROJECT_TABLES = (
     "pro_player_rows",
     "pro_drafts",
     "ladder_player_rows",
+    "ladder_ranks",
+    "open_drafts",
+    "daily_picks",
     "champion_vocab",
     "champion_aliases",
     "leagues",

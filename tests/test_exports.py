@@ -69,3 +69,19 @@ def test_checks_report_bad_games(spark, tmp_path):
 def test_quoted_text_survives_and_empty_fields_are_null(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b.c,d\n" x, ""y""\nz ","",\n')
     assert [tuple(r) for r in read_pro_csv(spark, str(tmp_path / "x.csv")).collect()] == [(' x, "y"\nz ', None, None)]
+
+
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path):
+    header = ["result", "gameid", "champion", "league", "side", "position", "participantid"]
+    rows = [[1, f"G{i}", 'the "great", one', " L ", "Blue", "top", 1] for i in range(3000)]
+    _write_csv(tmp_path / "plain.csv", [header, *rows])
+    _write_csv(tmp_path / "broken.csv", [header, *rows, [1, "G\n", "x", "L", "Red", "top", 6]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        plain, broken = (read_pro_csv(spark, str(tmp_path / f"{name}.csv")) for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 3
+        assert broken.where("gameid = 'G\n'").count() == 1
+        assert sorted(plain.collect()) == sorted(broken.where("side = 'Blue'").collect())
+        assert plain.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
