@@ -14,14 +14,15 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours. Chains halve
     each time, so long ones take few rounds. A node's smallest neighbour comes from an
-    aggregate, so no neighbourhood is ever gathered in one place. Each round
-    is written to the shared folder, which also keeps the plan short.
+    aggregate, so no neighbourhood is ever gathered in one place. The links and each round
+    are written to the shared folder: a round reads its input many times, and its plan stays short.
     """
     spark = links.sparkSession
     folder = scratch_path(spark, "components")
-    now = links.where("a is not null and b is not null and a != b").select(
+    links.where("a is not null and b is not null and a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    )
+    ).write.parquet(f"{folder}/links")
+    now = spark.read.parquet(f"{folder}/links")
     before, turn = None, 0
     while True:
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -260,7 +260,7 @@ def near_duplicate_classes(
     block = F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks"))
     links = (
         met(texts)
-        .join(F.broadcast(crowds.where("blocks > 1")), "prefix", "left")
+        .join(crowds.where("blocks > 1"), "prefix", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .select("prefix", "text_key", "sketch", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select(F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "text_key", "sketch")
