@@ -44,7 +44,8 @@ class Passage:
     ``window`` units (words or bytes) in a row; ``gram`` units make a seed.
     With ``earlier`` a window counts only if it also stands in a document with
     a smaller id; without, any other place counts, the same document included.
-    ``compare`` settles a group of stretches around one seed.
+    ``compare`` settles a group of stretches around one seed. Texts are read ``block_bytes`` at a time;
+    a unit takes about a hundred bytes of memory, so bytes need smaller blocks than words.
     """
 
     window: int
@@ -52,13 +53,14 @@ class Passage:
     earlier: bool
     units: Callable[[np.ndarray, np.ndarray], codes.Units]
     compare: Callable[[Passage, list[dict]], list[tuple[int, list[tuple[int, int]]]]]
+    block_bytes: int = codes.BLOCK_BYTES
 
 
 def _seeds(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
             ids = batch.column(0)
-            for first, _, data, offsets in codes.text_blocks(batch.column(1)):
+            for first, _, data, offsets in codes.text_blocks(batch.column(1), passage.block_bytes):
                 units = passage.units(data, offsets)
                 row, start, count, seed, code = codes.winnow(units, passage.window, passage.gram)
                 context = codes.span_codes(units.codes, start, start + count + passage.window - 1, _CONTEXT_BASE)
@@ -83,7 +85,7 @@ def _bodies(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches):
         for batch in batches:
             wanted = batch.column(2)
-            for first, end, data, offsets in codes.text_blocks(batch.column(1)):
+            for first, end, data, offsets in codes.text_blocks(batch.column(1), passage.block_bytes):
                 units = passage.units(data, offsets)
                 part = wanted.slice(first, end - first)
                 asked = part.flatten()
@@ -132,7 +134,7 @@ def _single_windows(passage: Passage) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches):
         for batch in batches:
-            for first, end, data, offsets in codes.text_blocks(batch.column(3)):
+            for first, end, data, offsets in codes.text_blocks(batch.column(3), passage.block_bytes):
                 units = passage.units(data, offsets)
                 counts = np.diff(units.rows) - passage.window + 1
                 row = np.repeat(np.arange(end - first), counts)

@@ -24,6 +24,7 @@ from draftwise.sources.tables import read_table
 
 WINDOW_BYTES = 400
 SEED_BYTES = 200
+BLOCK_BYTES = 1 << 17
 
 
 def neighbours(passage: Passage, members: list[dict]) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -88,7 +89,7 @@ def remove_repeated_bytes(
     runs; ``kept`` is binary, since a cut can fall inside a character. A null
     text counts as empty; documents with a null id stay whole.
     """
-    passage = Passage(window, seed, False, codes.single_bytes, neighbours)
+    passage = Passage(window, seed, False, codes.single_bytes, neighbours, BLOCK_BYTES)
     found = repeated_spans(documents, id_col, F.col(text_col), passage)
     id_type = found.schema["id"].dataType.simpleString()
     out = found.mapInArrow(_cut_bytes, f"id {id_type}, n_bytes bigint, removed array<struct<low:bigint,high:bigint>>, kept binary")
