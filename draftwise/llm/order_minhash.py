@@ -14,6 +14,7 @@ of ids; all later steps work inside these ranges and need no further shuffle.
 
 from __future__ import annotations
 
+import json
 import random
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +26,9 @@ COMPONENTS = 64
 _POSITION_BITS = 24
 #: Characters per task when k-mers are numbered.
 TASK_CHARS = 3_000_000
-#: Ranges of ids at most; their list is broadcast.
+#: Ranges of ids at most; their first ids are one array.
 MAX_RANGES = 65_536
+_GROUPS = 256
 _RANGE_ROWS = 256
 
 
@@ -101,6 +103,18 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 10, "0")), "")
 
 
+def _range_of(starts: list[int]) -> Column:
+    """The number of the range that ``id`` lies in, by the sorted first ids of all ranges but the first.
+
+    Finds the group of starts first, then the place inside it: some hundred comparisons at most.
+    """
+    groups = [starts[i : i + _GROUPS] for i in range(0, len(starts), _GROUPS)]
+    literal = lambda values, kind: F.from_json(F.lit(json.dumps(values)), kind)
+    before = F.size(F.filter(literal([g[-1] for g in groups], "array<bigint>"), lambda end: end <= F.col("id")))
+    group = F.coalesce(F.get(literal(groups, "array<array<bigint>>"), before), F.array().cast("array<bigint>"))
+    return (before * _GROUPS + F.size(F.filter(group, lambda start: start <= F.col("id")))).cast("int")
+
+
 def in_ranges(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``part, id, guest, text``: documents by ranges of ids, each with the document that follows it.
 
@@ -111,10 +125,12 @@ def in_ranges(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    low, high, count, size = rows.agg(F.min("id"), F.max("id"), F.count(F.lit(1)), F.sum(F.length("text"))).first()
-    ranges = min(MAX_RANGES, 1 + (count or 0) // _RANGE_ROWS)
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
-    part = F.floor((F.col("id") - F.lit(low or 0)) / F.lit(width)).cast("int")
+    count, size = rows.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
+    ranges = min(MAX_RANGES, 1 + count // _RANGE_ROWS)
+    # Quantiles of the ids: ranges hold about as many documents each, however the ids are spread.
+    shares = [i / ranges for i in range(1, ranges)]
+    starts = rows.agg(F.percentile_approx("id", shares, 10 * ranges)).first()[0] if shares else []
+    part = _range_of(sorted(set(starts or [])))
     heads = rows.groupBy(part.alias("part")).agg(F.max("id").alias("id"))
     down = Window.orderBy(F.desc("part"))  # at most MAX_RANGES rows
     first = F.max("id").over(Window.partitionBy(F.lit(0)))
