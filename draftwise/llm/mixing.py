@@ -24,13 +24,14 @@ from draftwise.llm import codes
 from draftwise.session import scratch_path, ship_package
 from draftwise.sources.tables import read_table
 
-BLOCKS = 1024
+#: Blocks of documents per source: so many for each shard, that every shard can get some of every source.
+BLOCKS_A_SHARD = 16
 MAX_REPEATS = 3
 #: The plan of a mix (a target and quotas per source) is made on the Spark driver for up to this many sources.
 MAX_SOURCES = 100_000
 WEIGHTS = (5.0, 2.0, 1.0)
-#: Words per output shard, and shards at least.
-SHARD_WORDS, MIN_SHARDS = 10_000_000, 64
+#: Characters per output shard, and shards at least.
+SHARD_CHARS, MIN_SHARDS = 60_000_000, 64
 
 
 def target_sizes(sizes: np.ndarray, weights: np.ndarray, most: float = MAX_REPEATS) -> np.ndarray:
@@ -144,6 +145,8 @@ class Mix:
         self.spark, self.seed = documents.sparkSession, seed
         self.id_col, self.text_col, self.source_col = id_col, text_col, source_col
         ship_package(self.spark)
+        self.shards = shards or max(MIN_SHARDS, (documents.agg(F.sum(F.length(text_col))).first()[0] or 0) // SHARD_CHARS)
+        self.blocks = BLOCKS_A_SHARD * max(MIN_SHARDS, self.shards)
         blocks = (
             self.sized(documents, [id_col, source_col])
             .groupBy("key", "block")
@@ -157,7 +160,6 @@ class Mix:
             raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
         names = [None if k == "1" else k[1:] for k in totals["key"]]
         dealt = [weights[n] if isinstance(weights, Mapping) else weights[i % len(weights)] for i, n in enumerate(names)]
-        self.shards = shards or max(MIN_SHARDS, int(totals["size"].sum()) // SHARD_WORDS)
         totals["target"] = target_sizes(totals["size"].to_numpy(float), np.array(dealt, float))
         self.sources = self.spark.createDataFrame(totals, "key string, size bigint, target double")
 
@@ -179,7 +181,7 @@ class Mix:
         """``row, size, key, block`` per document."""
         rows = documents.select(F.struct(*keep).alias("row"), self.text_col)
         sized = rows.mapInArrow(_sized, f"row {rows.schema['row'].dataType.simpleString()}, size bigint")
-        block = F.pmod(F.xxhash64(F.col("row")[self.id_col], F.lit(self.seed)), F.lit(BLOCKS)).cast("int")
+        block = F.pmod(F.xxhash64(F.col("row")[self.id_col], F.lit(self.seed)), F.lit(self.blocks)).cast("int")
         return sized.withColumns({"key": _source_key(F.col("row")[self.source_col]), "block": block})
 
     def repeats(self, documents: DataFrame) -> DataFrame:
@@ -201,7 +203,7 @@ class Mix:
         ends = self.spark.createDataFrame(rows, "key string, ends array<bigint>")
         shard = F.size(F.filter("ends", lambda end: end <= F.col("turn")))
         places = self.draws.join(ends, "key").select("key", "block", "turn", shard.alias("shard"))
-        block = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(self.seed)), F.lit(BLOCKS)).cast("int")
+        block = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(self.seed)), F.lit(self.blocks)).cast("int")
         rows = documents.select(F.struct("*").alias("row"), _source_key(F.col(self.source_col)).alias("key"), block.alias("block"))
         return (
             rows.join(places, ["key", "block"])
@@ -212,8 +214,10 @@ class Mix:
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a mix of all sources takes of every document."""
-    documents = read_table(spark, sf_dir, "documents")
-    return Mix(documents).repeats(documents).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")
-    )
+    """What a mix of all sources takes of every document, counted in the mix itself."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    mix = Mix(documents)
+    places = mix.documents(documents.select("doc_id", "source")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"))
+    planned = mix.repeats(documents).select("row.doc_id", "size", "source_size", "target")
+    taken = F.col("size") * F.coalesce("times", F.lit(0))
+    return planned.join(places, "doc_id", "left").select("doc_id", "size", "source_size", "target", taken.alias("taken"))

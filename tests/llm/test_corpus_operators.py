@@ -264,3 +264,34 @@ def test_declared_language_after_a_long_start(spark):
     starts = ["<!-- <html lang='fr'> " + "x" * 5000 + " -->", "<script>" + "x" * 5000 + "</script>", " \n" * 2500, ""]
     pages = spark.createDataFrame([(s + "<html class='a' lang='de-AT'><p>x</p></html>",) for s in starts] + [("<p>x</p>",), (None,)], "html string")
     assert [r[0] for r in pages.select(language_id.declared_language(pages["html"])).collect()] == ["de"] * 4 + ["", ""]
+
+
+@pytest.mark.parametrize("ids", ["hashed", "one far off", "close"])
+def test_fingerprints_do_not_depend_on_how_ids_are_spread(spark, ids):
+    rng = random.Random(8)
+    keys = sorted({"hashed": lambda: [rng.randrange(-(1 << 63), 1 << 63) for _ in range(2000)], "one far off": lambda: [*range(1999), 1 << 62], "close": lambda: range(2000)}[ids]())
+    texts = [_words(rng, rng.randrange(12)) for _ in keys]
+    frame = spark.createDataFrame(list(zip(keys, texts, strict=True)), "doc_id bigint, text string").repartition(3)
+    parts = order_minhash.in_ranges(frame, "doc_id", "text").where("not guest").groupBy("part").count().collect()
+    assert len(parts) >= 7 and max(r["count"] for r in parts) <= 4 * order_minhash._RANGE_ROWS
+    got = {r.doc_id: r.edited_sha256 for r in order_minhash.edited_fingerprints(frame).select("doc_id", "edited_sha256").collect()}
+    for i, key in enumerate(keys):
+        half = len(texts[i]) // 2
+        edited = texts[i][: len(texts[i]) - half] + texts[i - 1][:half]
+        assert got[key] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_a_mix_of_a_huge_corpus_has_every_source_in_every_shard():
+    shards = 10**12 * 6 // mixing.SHARD_CHARS
+    dealt = mixing.split_quotas(np.full(3, mixing.BLOCKS_A_SHARD * shards), shards, 0)
+    assert (dealt.sum(1) == 3 * mixing.BLOCKS_A_SHARD).all()
+    assert (dealt > 0).all(1).mean() > 0.9999
+
+
+def test_the_mix_takes_what_was_planned(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    sources = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source")
+    rows = mixing.mixed_documents(spark, folder).join(sources, "doc_id").toPandas()
+    assert (rows.taken <= 3 * rows["size"]).all()
+    for _, own in rows.groupby("source", dropna=False):
+        assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max()
