@@ -78,8 +78,8 @@ def learn_languages(texts: DataFrame, text_col: str = "text", lang_col: str = "l
 
 
 def visible_text(html: Column) -> Column:
-    """What stands between the tags; scripts, styles and comments are left out."""
-    hidden = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    """What stands between the tags; scripts, styles and comments are left out, up to the end of the page if unclosed."""
+    hidden = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^>]*>"
     return F.trim(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " "))
 
 
@@ -88,7 +88,7 @@ def declared_language(html: Column) -> Column:
 
     The tag may stand anywhere in the page, but not in a comment, script or style.
     """
-    markup = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->", " ")
+    markup = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
     return F.lower(F.regexp_extract(markup, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", 1))
 
 

@@ -295,3 +295,15 @@ def test_the_mix_takes_what_was_planned(spark):
     assert (rows.taken <= 3 * rows["size"]).all()
     for _, own in rows.groupby("source", dropna=False):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max()
+
+
+@pytest.mark.parametrize("opening", ["<!-- a ", "<script> a "])
+def test_pages_full_of_unclosed_comments_take_linear_time(spark, opening):
+    from time import monotonic
+
+    from pyspark.sql import functions as F
+
+    page = spark.createDataFrame([("seen <html lang=fr> " + opening * 40_000,)], "html string")
+    begin = monotonic()
+    row = page.select(language_id.visible_text(F.col("html")), language_id.declared_language(F.col("html"))).first()
+    assert tuple(row) == ("seen", "fr") and monotonic() - begin < 20
