@@ -1,11 +1,11 @@
 """Names the licence notices in texts with a positional index of rare words.
 
-The notices of common licences are templates. Each template word has a posting
-list of places in the templates; how rare a word is comes from its document
-frequency over the whole corpus. A text is looked up by its rarest template
-words only: every hit votes for a template at a relative position, and a
-template counts where enough votes agree and its key phrase stands in the text
-at that position. Short tell-tale phrases are searched for exactly besides.
+The index holds passages of common licences and short tell-tale phrases. Each of their
+words has a posting list of its places in them; how rare a word is comes from its
+document frequency over the whole corpus. A text is looked up by its rarest licence
+words only, down to the rarest word of each passage's key phrase, so no key phrase
+can be missed. Every hit votes for a passage at a relative position. A passage counts
+where enough votes agree and its key phrase stands in the text, word for word.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import codes
+from draftwise.llm.license_texts import PHRASES, TEMPLATES
 from draftwise.session import ship_package
 from draftwise.sources.tables import read_table
 
-#: Phrases whose every occurrence counts, with the licence they name.
-PHRASES = {
-    "under the mit license": "mit",
-    "apache license version 2": "apache-2",
-    "cc by nc": "cc-by-nc",
-}
-
-#: Opening words of common licence notices: label, notice, key phrase that must be there.
-TEMPLATES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "free of charge"),
-    ("mit", "released under the mit license", "mit license"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache license version 2"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "attribution noncommercial"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "attribution sharealike"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation", "gnu general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "source and binary forms"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-]
-
-#: A template counts when this share of its looked-up words stands in place.
+#: A passage counts when this share of its looked-up words, by weight, stands in place.
 AGREEMENT = 0.7
-#: Words of a template that are looked up, the rarest first.
+#: Words of a passage that are looked up, the rarest first; more if its key phrase has none of them.
 LOOKED_UP = 6
 
 
@@ -63,95 +42,113 @@ def lower_words(column: pa.Array) -> Iterator[tuple[int, int, codes.Units]]:
 
 
 @dataclass
-class Index:
-    """Postings of the rarest template words: code -> (template, place), with their weights."""
-
-    templates: list[tuple[str, np.ndarray, np.ndarray, int]]
-    weights: dict[int, float]
-    postings: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
-    wanted: list[float] = field(default_factory=list)
+class Found:
+    """Passages found in a block of texts: passage, text, first word of the key phrase, share of agreeing words."""
 
-    def __post_init__(self):
-        for number, (_, words, _, _) in enumerate(self.templates):
-            places: dict[int, int] = {}
-            for place, code in enumerate(words.tolist()):
-                places.setdefault(code, place)
-            rare = sorted(places, key=lambda c: (-self.weights.get(c, 0.0), places[c]))[:LOOKED_UP]
-            self.wanted.append(sum(self.weights.get(c, 0.0) for c in rare))
-            for code in rare:
-                self.postings[code].append((number, places[code]))
+    passage: np.ndarray
+    row: np.ndarray
+    word: np.ndarray
+    share: np.ndarray
 
 
-def build_index(templates: list[tuple[str, str, str]], documents: int, frequency: dict[int, int]) -> Index:
-    """Weights each word by ``ln((1 + documents) / (1 + documents with it)) + 0.01``."""
-    rows = []
-    for label, notice, phrase in templates:
-        words, key = _codes(notice), _codes(phrase)
-        at = next(i for i in range(len(words)) if (words[i : i + len(key)] == key).all() and i + len(key) <= len(words))
-        rows.append((label, words, key, at))
-    every = {c for _, words, _, _ in rows for c in words.tolist()}
-    return Index(rows, {c: math.log((1 + documents) / (1 + frequency.get(c, 0))) + 0.01 for c in every})
+class Index:
+    """Postings of the rarest words of all passages.
 
+    ``passages`` are (label, words, key phrase); ``weights`` tell how rare each word is.
+    The first ``phrases`` passages are their own key phrase and looked up by one word.
+    """
 
-def notices(index: Index, text: np.ndarray, places: np.ndarray) -> dict[str, float]:
-    """Labels of the templates found in one text, each with its best share of votes.
+    def __init__(self, passages: list[tuple[str, np.ndarray, np.ndarray]], phrases: int, weights: dict[int, float]):
+        self.labels = [label for label, _, _ in passages]
+        self.key_length = np.array([len(key) for _, _, key in passages], np.int64)
+        self.keys = np.zeros((len(passages), max(self.key_length, default=0)), np.uint64)
+        self.key_place = np.zeros(len(passages), np.int64)
+        self.wanted = np.zeros(len(passages))
+        postings = []
+        for number, (_, words, key) in enumerate(passages):
+            self.keys[number, : len(key)] = key
+            self.key_place[number] = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(key)], key))
+            rare = sorted(set(words.tolist()), key=lambda c: (-weights[c], c))
+            needed = 1 + min(rare.index(c) for c in key.tolist())
+            looked_up = set(rare[: needed if number < phrases else max(needed, LOOKED_UP)])
+            for place, code in enumerate(words.tolist()):
+                if code in looked_up:
+                    postings.append((code, number, place))
+                    self.wanted[number] += weights[code]
+        postings.sort()
+        self.codes, self.first = np.unique(np.array([p[0] for p in postings], np.uint64), return_index=True)
+        self.first = np.append(self.first, len(postings))
+        self.passage = np.array([p[1] for p in postings], np.int64)
+        self.place = np.array([p[2] for p in postings], np.int64)
+        self.weight = np.array([weights[c] for c in self.codes.tolist()])
+
+    def search(self, text: np.ndarray, rows: np.ndarray) -> Found:
+        """All passages in a block of texts; text ``r`` has the words ``rows[r]`` to ``rows[r + 1]``."""
+        if not len(self.codes):
+            return Found(*(np.zeros(0, np.int64) for _ in range(4)))
+        word = np.minimum(np.searchsorted(self.codes, text), len(self.codes) - 1)
+        hits = np.flatnonzero(self.codes[word] == text)
+        word = word[hits]
+        # One vote per hit and posting, for where the passage would begin.
+        count = self.first[word + 1] - self.first[word]
+        hit = np.repeat(np.arange(len(hits)), count)
+        posting = np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count) + self.first[word[hit]]
+        row = np.searchsorted(rows, hits, side="right")[hit] - 1
+        margin = int(self.place.max())
+        span = len(text) + margin + 1
+        candidate = (self.passage[posting] * len(rows) + row) * span + hits[hit] - self.place[posting] + margin
+        candidate, vote = np.unique(candidate, return_inverse=True)
+        votes = np.bincount(vote, self.weight[word[hit]], len(candidate))
+        passage, row = np.divmod(candidate // span, len(rows))
+        share = np.minimum(votes / self.wanted[passage], 1.0)
+        start = candidate % span - margin + self.key_place[passage]
+        stands = (share >= AGREEMENT) & (start >= rows[row]) & (start + self.key_length[passage] <= rows[row + 1])
+        passage, row, start, share = passage[stands], row[stands], start[stands], share[stands]
+        same = np.ones(len(start), bool)
+        for i in range(self.keys.shape[1]):
+            here = np.minimum(start + i, len(text) - 1)
+            same &= (i >= self.key_length[passage]) | (text[here] == self.keys[passage, i])
+        return Found(passage[same], row[same], (start - rows[row])[same], share[same])
+
+
+def build_index(
+    templates: list[tuple[str, str, str]], phrases: dict[str, str], documents: int, frequency: dict[int, int]
+) -> Index:
+    """Weights each word by ``ln((1 + documents) / (1 + documents with it)) + 0.01``."""
+    passages = [(label, _codes(phrase), _codes(phrase)) for phrase, label in phrases.items()]
+    passages += [(label, _codes(words), _codes(key)) for label, words, key in templates]
+    every = {c for _, words, _ in passages for c in words.tolist()}
+    weights = {c: math.log((1 + documents) / (1 + frequency.get(c, 0))) + 0.01 for c in every}
+    return Index(passages, len(phrases), weights)
 
-    ``places`` are the word numbers at which looked-up words stand.
-    """
-    votes: dict[tuple[int, int], float] = defaultdict(float)
-    for place, code in zip(places.tolist(), text[places].tolist(), strict=True):
-        for template, offset in index.postings[code]:
-            votes[template, place - offset] += index.weights[code]
-    found: dict[str, float] = {}
-    for (template, begin), got in votes.items():
-        label, _, key, at = index.templates[template]
-        share = got / index.wanted[template]
-        if share >= AGREEMENT and begin + at >= 0 and np.array_equal(text[begin + at : begin + at + len(key)], key):
-            found[label] = max(found.get(label, 0.0), min(1.0, share))
-    return found
-
-
-def _scanner(index: Index, phrases: dict[str, str]):
-    rare = np.sort(np.array(list(index.postings), np.uint64))
-    exact = [(_codes(phrase), label) for phrase, label in phrases.items()]
 
+def _scanner(index: Index, phrases: int):
     def run(batches):
         for batch in batches:
             for first, end, units in lower_words(batch.column(1)):
-                text, rows = units.codes, units.rows
-                counts, low, high = np.zeros(end - first, np.int64), {}, {}
-                labels: dict[int, dict[str, float]] = defaultdict(dict)
-                base: dict[int, set[str]] = defaultdict(set)
-                for phrase, label in exact:
-                    n = len(phrase)
-                    places = np.flatnonzero(text[: max(0, len(text) - n + 1)] == phrase[0])
-                    for i in range(1, n):
-                        places = places[text[places + i] == phrase[i]]
-                    row = np.searchsorted(rows, places, side="right") - 1
-                    inside = places + n <= rows[row + 1]
-                    for r, place in zip(row[inside].tolist(), places[inside].tolist(), strict=True):
-                        counts[r] += 1
-                        at = place - int(rows[r])
-                        low[r], high[r] = min(low.get(r, at), at), max(high.get(r, at), at)
-                        base[r].add(label)
-                        labels[r][label] = 1.0
-                hits = np.flatnonzero(rare[np.minimum(np.searchsorted(rare, text), len(rare) - 1)] == text) if len(rare) else np.zeros(0, int)
-                row = np.searchsorted(rows, hits, side="right") - 1
-                for r in np.unique(row).tolist():
-                    own = hits[np.searchsorted(row, r) : np.searchsorted(row, r, side="right")]
-                    for label, share in notices(index, text[rows[r] : rows[r + 1]], own - rows[r]).items():
-                        labels[r][label] = max(labels[r].get(label, 0.0), share)
-                n_rows = range(end - first)
+                found, n = index.search(units.codes, units.rows), end - first
+                base = found.passage < phrases
+                counts = np.bincount(found.row[base], minlength=n)
+                low, high = np.full(n, len(units.codes)), np.full(n, -1)
+                np.minimum.at(low, found.row[base], found.word[base])
+                np.maximum.at(high, found.row[base], found.word[base])
+                scores = np.zeros(n)
+                np.maximum.at(scores, found.row, found.share)
+                base_labels, labels = defaultdict(set), defaultdict(set)
+                for row, passage in zip(found.row.tolist(), found.passage.tolist(), strict=True):
+                    labels[row].add(index.labels[passage])
+                    if passage < phrases:
+                        base_labels[row].add(index.labels[passage])
                 yield pa.record_batch(
                     [
-                        batch.column(0).slice(first, end - first),
-                        pa.array(np.diff(rows).astype(np.int64)),
-                        pa.array(counts),
-                        pa.array([low.get(r) for r in n_rows], pa.int64()),
-                        pa.array([high.get(r) for r in n_rows], pa.int64()),
-                        pa.array([sorted(base.get(r, ())) for r in n_rows], pa.list_(pa.string())),
-                        pa.array([sorted(labels.get(r, ())) for r in n_rows], pa.list_(pa.string())),
-                        pa.array([max(labels.get(r, {0: 0.0}).values(), default=0.0) for r in n_rows], pa.float64()),
+                        batch.column(0).slice(first, n),
+                        pa.array(np.diff(units.rows).astype(np.int64)),
+                        pa.array(counts.astype(np.int64)),
+                        pa.array(low, pa.int64(), mask=counts == 0),
+                        pa.array(high, pa.int64(), mask=counts == 0),
+                        pa.array([sorted(base_labels.get(r, ())) for r in range(n)], pa.list_(pa.string())),
+                        pa.array([sorted(labels.get(r, ())) for r in range(n)], pa.list_(pa.string())),
+                        pa.array(scores),
                     ],
                     names=["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
                 )
@@ -194,23 +191,24 @@ def scan_licenses(
     ``phrases`` (places may overlap), ``first_word`` and ``last_word`` are
     their smallest and largest start. ``labels`` adds what the templates find;
     ``score`` is the best label's share of agreeing words, 1 for a phrase and 0
-    for none. A null or empty text has no words and no labels. The word
+    for none. Each of ``templates`` is a label, a passage and the key phrase in it
+    that must be there. A null or empty text has no words and no labels. The word
     frequencies cover the whole table; only as many numbers as the templates
-    have words reach the driver.
+    and phrases have words reach the driver.
     """
     templates = TEMPLATES if templates is None else templates
     phrases = PHRASES if phrases is None else phrases
     ship_package(documents.sparkSession)
     frequency: dict[int, int] = {}
-    if templates:
-        wanted = np.unique(np.concatenate([_codes(notice) for _, notice, _ in templates]))
+    if templates or phrases:
+        wanted = np.unique(np.concatenate([_codes(words) for words in [*phrases, *(t[1] for t in templates)]]))
         counted = documents.select(text_col).mapInArrow(_frequencies(wanted), "code bigint, n bigint")
         frequency = {r["code"] % (1 << 64): r["n"] for r in counted.groupBy("code").agg(F.sum("n").alias("n")).collect()}
-    index = build_index(templates, frequency.get(0, 0), frequency)
+    index = build_index(templates, phrases, frequency.get(0, 0), frequency)
     rows = documents.select(F.col(id_col).alias("id"), text_col)
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        _scanner(index, phrases),
+        _scanner(index, len(phrases)),
         f"id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
         "base_labels array<string>, labels array<string>, score double",
     ).withColumnRenamed("id", id_col)
