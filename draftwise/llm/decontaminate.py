@@ -10,23 +10,28 @@ is skipped by a vectorised lookup first.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftwise.llm import codes
 from draftwise.llm.license_scan import lower_words
-from draftwise.session import ship_package
+from draftwise.session import scratch_path, ship_package
 from draftwise.sources.tables import read_table
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least this share of its words is hit.
 MIN_SHARE = 0.05
-#: Benchmark text per automaton; a larger benchmark is searched in several passes.
-AUTOMATON_BYTES = 16_000_000
+#: Benchmark text per automaton, which takes about a hundred times as much memory. A larger
+#: benchmark is searched in several passes.
+AUTOMATON_BYTES = 2_000_000
+#: Benchmark passages are cut out of a text from this many words on, or all of them where they make up this share.
+CUT_WORDS, CUT_SHARE = 20, 0.05
 _GROUP_WORDS = 5
 
 
@@ -122,19 +127,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _matcher(items: list[tuple[str | None, str]], window: int):
-    """Runs documents through the automaton of ``items``, built once per task."""
+@lru_cache(maxsize=1)
+def _prepared(items: tuple[tuple[str | None, str], ...], window: int) -> tuple[SuffixAutomaton, int, int, np.ndarray]:
+    """The automaton of ``items``, their shortest match, and all their short word groups (size, codes).
+
+    A worker keeps the last one, so the tasks that it runs one after the other share it.
+    """
+    groups = [units.codes for _, text in items for _, _, units in lower_words(pa.array([text]))]
+    automaton = SuffixAutomaton([(name, g.tolist()) for (name, _), g in zip(items, groups, strict=True)], window)
+    shortest = min([window, *(len(g) for g in groups if len(g))])
+    size = min(shortest, _GROUP_WORDS)
+    known = [codes.span_codes(g, s := np.arange(max(0, len(g) - size + 1)), s + size) for g in groups]
+    return automaton, shortest, size, np.unique(np.concatenate([np.zeros(0, np.uint64), *known]))
+
+
+def _matcher(items: tuple[tuple[str | None, str], ...], window: int):
+    """Runs documents through the automaton of ``items``."""
 
     def run(batches):
-        named, groups = [], []
-        for _, units in ((n, u) for n, text in items for _, _, u in lower_words(pa.array([text]))):
-            groups.append(units.codes)
-        named = [(name, c.tolist()) for (name, _), c in zip(items, groups, strict=True)]
-        automaton = SuffixAutomaton(named, window)
-        shortest = min([window, *(len(g) for g in groups if len(g))])
-        size = min(shortest, _GROUP_WORDS)
-        known = [codes.span_codes(g, s := np.arange(max(0, len(g) - size + 1)), s + size) for g in groups]
-        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *known]))
+        automaton, shortest, size, known = _prepared(items, window)
         for batch in batches:
             for first, end, units in lower_words(batch.column(1)):
                 spans: list[list[tuple[int, int]]] = [[] for _ in range(end - first)]
@@ -189,15 +200,17 @@ def find_benchmark_words(
     are runs of letters, digits and non-ASCII characters, A-Z in lower case.
     Null or empty texts have no words; items without words match nothing. The
     benchmark is measured first: beyond ``automaton_bytes`` it is split into
-    parts, and the documents stream through one automaton after the other.
+    parts, and the documents stream through one automaton after the other. What
+    one pass finds is written before the next, so a worker holds one automaton only.
     """
-    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
     tests = benchmark.select(F.col("item_id").cast("string"), F.col("text")).where("text is not null")
     size = tests.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = 1 + size // automaton_bytes
     found = documents.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
     for part in range(parts):
-        items = [tuple(r) for r in tests.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()]
+        items = tuple(tuple(r) for r in tests.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect())
         # What later parts or the caller need travels in one struct, whatever its columns are called.
         carried = ["row"] + ["text"] * (part + 1 < parts) + ["hits", "items"] * (part > 0)
         found = found.select(F.struct(*carried).alias("row"), "text")
@@ -214,6 +227,10 @@ def find_benchmark_words(
                 }
             )
         found = found.select("n_words", "hits", "items", *(f"row.{c}" for c in carried[:2] if c in ("row", "text")))
+        if part + 1 < parts:
+            path = scratch_path(spark, "benchmark-words")
+            found.write.parquet(path)
+            found = spark.read.parquet(path)
     return found.select("row", "n_words", "hits", "items")
 
 
@@ -248,6 +265,50 @@ def remove_contaminated(
     return with_coverage(found, min_share).where("not coalesce(contaminated, false)").select("row.*")
 
 
+def _without_words(texts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Each text without the word runs from ``low`` to ``high``, which are sorted and lie apart."""
+    for text, lows, highs in texts:
+        out = text.copy()
+        for i in np.flatnonzero(lows.str.len().fillna(0).to_numpy()):
+            for _, _, units in lower_words(pa.array([text.iloc[i]])):
+                raw, kept = text.iloc[i].encode(), 0
+                pieces = []
+                for low, high in zip(lows.iloc[i], highs.iloc[i], strict=True):
+                    pieces.append(raw[kept : units.starts[low]])
+                    kept = units.ends[high - 1]
+                out.iloc[i] = b"".join([*pieces, raw[kept:]]).decode()
+        yield out
+
+
+def cut_benchmark_passages(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    max_words: int = CUT_WORDS,
+    max_share: float = CUT_SHARE,
+    automaton_bytes: int = AUTOMATON_BYTES,
+) -> DataFrame:
+    """The documents, all rows and columns as they were, with benchmark passages cut out of their texts.
+
+    A passage is a run of words inside occurrences of benchmark windows. It goes if it
+    has ``max_words`` words or more; where all passages together make up ``max_share`` of
+    the text's words or more, they all go. What stands around a passage stays as it is,
+    and so do null texts.
+    """
+    found = find_benchmark_words(documents, benchmark, text_col, documents.columns, automaton_bytes=automaton_bytes)
+    found = with_coverage(found, max_share)
+    cut = F.filter("hits", lambda r: F.col("contaminated") | (r["high"] - r["low"] >= max_words))
+    without = F.pandas_udf(_without_words, "string")
+    found = found.select("row", cut.alias("cut"))
+    text = F.col("row").getField(text_col)
+    return found.select(
+        *(
+            (without(text, "cut.low", "cut.high") if c == text_col else F.col("row").getField(c)).alias(c)
+            for c in documents.columns
+        )
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document the benchmark has too, and which items."""
     found = find_benchmark_words(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
