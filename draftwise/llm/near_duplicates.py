@@ -2,11 +2,13 @@
 
 1. Every text gets 64 MinHash values, read as 16 labels of four values. Equal
    texts are one row from here on.
-2. An LSH forest: each label is a path in one of 16 prefix tries. Texts meet in
-   a trie if their paths share the prefix length that reaches the target
-   recall. All texts that meet are linked, directly or through others, if their
-   sketches look alike at all. Crowded prefixes are cut into blocks and compared
-   block against block, in many tasks.
+2. An LSH forest: each label is a path in one of 16 prefix tries. The paths are
+   sorted, so texts with a common prefix stand together and meet. All texts that
+   meet are linked, directly or through others, if their sketches look alike at
+   all. Whole paths come first. The links found tell how many are still missing;
+   while that is more than the target recall allows, prefixes get shorter by one
+   value. Crowded prefixes are cut into blocks and compared block against block,
+   in many tasks.
 3. Linked texts form candidate groups. Inside a group all pairs are verified
    exactly, by a matrix of common shingles. Large groups are cut into blocks and
    verified block against block, so a task's memory is bounded; only counts
@@ -39,11 +41,21 @@ _FACTORS = np.random.default_rng(7919).integers(1, 1 << 63, TREES * DEPTH, dtype
 _SECOND_BASE = 0xA0761D6478BD642F
 
 
-def shortest_prefix(similarity: float, trees: int = TREES, depth: int = DEPTH, recall: float = TARGET_RECALL) -> int:
-    """The longest prefix at which a pair of this similarity still meets in some trie with probability ``recall``."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def prefix_recall(similarity: float, depth: int) -> float:
+    """How likely two texts of this similarity share a prefix of ``depth`` values in one trie at least."""
+    return 1 - (1 - similarity**depth) ** TREES
+
+
+def found_share(links: DataFrame, similarity: float, depth: int) -> float:
+    """Estimated share of all links that prefixes of ``depth`` values find, judged by the links found.
+
+    A link as alike as one of the ``links`` is missed at a known rate. Each counts as less alike than its
+    sketch says by one standard error, but as ``similarity`` at least. Without any links, nothing is known: 0.
+    """
+    error = (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
+    alike = F.greatest(F.col("alike") - error, F.lit(similarity))
+    chance = 1 - F.pow(1 - F.pow(alike, F.lit(depth)), F.lit(TREES))
+    return links.agg(F.count(F.lit(1)) / F.sum(1 / chance)).first()[0] or 0.0
 
 
 def shingles(units: codes.Units, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +144,8 @@ def _meetings(alike: float):
             if end - first > 2:
                 a, b = _connected(sketch[first:end], alike)
                 one, two = np.append(one, np.array(a, np.int64) + first), np.append(two, np.array(b, np.int64) + first)
-        return pa.record_batch([batch.column(1).take(pa.array(one)), batch.column(1).take(pa.array(two))], names=["a", "b"])
+        share = pa.array((sketch[one] == sketch[two]).mean(1))
+        return pa.record_batch([batch.column(1).take(pa.array(one)), batch.column(1).take(pa.array(two)), share], names=["a", "b", "alike"])
 
     def run(batches):
         last = None
@@ -249,27 +262,40 @@ def near_duplicate_classes(
     )
     # Six standard errors below the threshold: only texts that meet by chance stay apart.
     alike = similarity - 6 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    prefix = F.expr(f"substring(s.paths, tree * {4 * DEPTH} + 1, {4 * shortest_prefix(similarity)})")
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
 
-    def met(some: DataFrame) -> DataFrame:
-        return some.select("text_key", "s", trees).select(F.xxhash64("tree", prefix).alias("prefix"), "text_key", "s.sketch")
-
     sample = signed.where(F.pmod(F.xxhash64("text_key"), F.lit(CROWD_SAMPLE)) == 0).select("text_key", F.struct("paths", "sketch").alias("s"))
-    crowds = met(sample.dropDuplicates(["text_key"])).groupBy("prefix").agg(F.ceil(F.count(F.lit(1)) * CROWD_SAMPLE / CROWD_TEXTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks"))
-    links = (
-        met(texts)
-        .join(crowds.where("blocks > 1"), "prefix", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .select("prefix", "text_key", "sketch", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select(F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "text_key", "sketch")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .mapInArrow(_meetings(alike), "a binary, b binary")
-        .distinct()
-    )
-    groups = components(links)
+
+    def linked(depth: int) -> DataFrame:
+        """Links between texts whose paths share ``depth`` values in some trie."""
+        prefix = F.expr(f"substring(s.paths, tree * {4 * DEPTH} + 1, {4 * depth})")
+
+        def met(some: DataFrame) -> DataFrame:
+            return some.select("text_key", "s", trees).select(F.xxhash64("tree", prefix).alias("prefix"), "text_key", "s.sketch")
+
+        crowds = met(sample.dropDuplicates(["text_key"])).groupBy("prefix").agg(F.ceil(F.count(F.lit(1)) * CROWD_SAMPLE / CROWD_TEXTS).cast("int").alias("blocks"))
+        block = F.pmod(F.xxhash64("text_key", F.lit(1)), F.col("blocks"))
+        found = (
+            met(texts)
+            .join(crowds.where("blocks > 1"), "prefix", "left")
+            .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .select("prefix", "text_key", "sketch", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+            .select(F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"), "text_key", "sketch")
+            .repartition("meeting")
+            .sortWithinPartitions("meeting")
+            .mapInArrow(_meetings(alike), "a binary, b binary, alike double")
+            .distinct()
+        )
+        found.write.parquet(f"{folder}/met-{depth}")
+        return spark.read.parquet(f"{folder}/met-{depth}")
+
+    depth = DEPTH
+    links = linked(depth)
+    # Where even the least similar texts meet often enough, there is nothing to estimate.
+    while depth > 1 and prefix_recall(similarity, depth) < TARGET_RECALL and found_share(links, similarity, depth) < TARGET_RECALL:
+        depth -= 1
+        links = linked(depth)
+    groups = components(links.select("a", "b"))
     blocks = groups.join(texts.select("text_key", "first", "n_shingles"), groups["node"] == F.col("text_key"))
     sizes = blocks.groupBy("label").agg(
         F.greatest(

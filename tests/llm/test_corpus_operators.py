@@ -131,6 +131,13 @@ def test_near_duplicates_at_the_threshold(spark, monkeypatch, crowd):
     assert [r.doc_id for r in got if r.class_id != r.doc_id - r.doc_id % 2] == []
 
 
+def test_prefixes_get_shorter_only_where_links_are_missing(spark):
+    close, distant = (spark.createDataFrame([(a,)] * 100, "alike double") for a in (0.95, 0.8))
+    assert near_duplicates.found_share(close, 0.8, 4) > near_duplicates.TARGET_RECALL > near_duplicates.found_share(distant, 0.8, 4)
+    assert near_duplicates.found_share(distant, 0.8, 3) > near_duplicates.TARGET_RECALL
+    assert near_duplicates.found_share(close.limit(0), 0.8, 4) == 0
+
+
 def test_texts_meet_past_unlike_ones():
     sketches = np.random.default_rng(2).integers(0, 256, (40, 64), np.uint8)
     sketches[31, :50] = sketches[3, :50]
@@ -138,7 +145,7 @@ def test_texts_meet_past_unlike_ones():
     columns = [pa.array([7] * 40), pa.array(names, pa.binary()), pa.array([s.tobytes() for s in sketches], pa.binary())]
     batch = pa.record_batch(columns, names=["meeting", "text_key", "sketch"])
     found = near_duplicates._meetings(0.5)([batch.slice(0, 10), batch.slice(10, 15), batch.slice(25)])
-    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == [(names[3], names[31])]
+    assert [tuple(r.values()) for b in found for r in b.to_pylist()] == [(names[3], names[31], (sketches[3] == sketches[31]).mean())]
 
 
 def test_benchmark_passages(spark, documents, texts, empty):
