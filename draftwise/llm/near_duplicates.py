@@ -5,10 +5,10 @@
 2. An LSH forest: each label is a path in one of 16 prefix tries. The paths are
    sorted, so texts with a common prefix stand together and meet. All texts that
    meet are linked, directly or through others, if their sketches look alike at
-   all. Whole paths come first. The links found tell how many are still missing;
-   while that is more than the target recall allows, prefixes get shorter by one
-   value. Crowded prefixes are cut into blocks and compared block against block,
-   in many tasks.
+   all. The links of a single trie tell how alike linked texts are here. Prefixes
+   start as whole paths and get shorter by one value until, by that, all tries
+   together reach the target recall. Crowded prefixes are cut into blocks and
+   compared block against block, in many tasks.
 3. Linked texts form candidate groups. Inside a group all pairs are verified
    exactly, by a matrix of common shingles. Large groups are cut into blocks and
    verified block against block, so a task's memory is bounded; only counts
@@ -46,16 +46,18 @@ def prefix_recall(similarity: float, depth: int) -> float:
     return 1 - (1 - similarity**depth) ** TREES
 
 
-def found_share(links: DataFrame, similarity: float, depth: int) -> float:
-    """Estimated share of all links that prefixes of ``depth`` values find, judged by the links found.
+def expected_recall(links: DataFrame, similarity: float, met: int, depth: int) -> float:
+    """Expected share of all links that prefixes of ``depth`` values in all tries find.
 
-    A link as alike as one of the ``links`` is missed at a known rate. Each counts as less alike than its
+    ``links`` are those of one trie with prefixes of ``met`` values. It finds a link as alike as ``alike`` at
+    a known rate, so they tell how alike linked texts are in this corpus. Each counts as less alike than its
     sketch says by one standard error, but as ``similarity`` at least. Without any links, nothing is known: 0.
     """
     error = (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
     alike = F.greatest(F.col("alike") - error, F.lit(similarity))
+    weight = 1 / F.pow(alike, F.lit(met))
     chance = 1 - F.pow(1 - F.pow(alike, F.lit(depth)), F.lit(TREES))
-    return links.agg(F.count(F.lit(1)) / F.sum(1 / chance)).first()[0] or 0.0
+    return links.agg(F.sum(weight * chance) / F.sum(weight)).first()[0] or 0.0
 
 
 def shingles(units: codes.Units, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -262,12 +264,11 @@ def near_duplicate_classes(
     )
     # Six standard errors below the threshold: only texts that meet by chance stay apart.
     alike = similarity - 6 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-
     sample = signed.where(F.pmod(F.xxhash64("text_key"), F.lit(CROWD_SAMPLE)) == 0).select("text_key", F.struct("paths", "sketch").alias("s"))
 
-    def linked(depth: int) -> DataFrame:
-        """Links between texts whose paths share ``depth`` values in some trie."""
+    def linked(depth: int, tries: int) -> DataFrame:
+        """Links between texts whose paths share ``depth`` values in one of the first ``tries`` tries."""
+        trees = F.explode(F.sequence(F.lit(0), F.lit(tries - 1))).alias("tree")
         prefix = F.expr(f"substring(s.paths, tree * {4 * DEPTH} + 1, {4 * depth})")
 
         def met(some: DataFrame) -> DataFrame:
@@ -286,15 +287,17 @@ def near_duplicate_classes(
             .mapInArrow(_meetings(alike), "a binary, b binary, alike double")
             .distinct()
         )
-        found.write.parquet(f"{folder}/met-{depth}")
-        return spark.read.parquet(f"{folder}/met-{depth}")
+        found.write.parquet(f"{folder}/met-{tries}-{depth}")
+        return spark.read.parquet(f"{folder}/met-{tries}-{depth}")
 
+    # With prefixes this short, even the least similar texts meet often enough.
+    shortest = next((d for d in range(DEPTH, 1, -1) if prefix_recall(similarity, d) >= TARGET_RECALL), 1)
     depth = DEPTH
-    links = linked(depth)
-    # Where even the least similar texts meet often enough, there is nothing to estimate.
-    while depth > 1 and prefix_recall(similarity, depth) < TARGET_RECALL and found_share(links, similarity, depth) < TARGET_RECALL:
-        depth -= 1
-        links = linked(depth)
+    if depth > shortest:
+        first = linked(shortest, 1)
+        while depth > shortest and expected_recall(first, similarity, shortest, depth) < TARGET_RECALL:
+            depth -= 1
+    links = linked(depth, TREES)
     groups = components(links.select("a", "b"))
     blocks = groups.join(texts.select("text_key", "first", "n_shingles"), groups["node"] == F.col("text_key"))
     sizes = blocks.groupBy("label").agg(

@@ -133,9 +133,11 @@ def test_near_duplicates_at_the_threshold(spark, monkeypatch, crowd):
 
 def test_prefixes_get_shorter_only_where_links_are_missing(spark):
     close, distant = (spark.createDataFrame([(a,)] * 100, "alike double") for a in (0.95, 0.8))
-    assert near_duplicates.found_share(close, 0.8, 4) > near_duplicates.TARGET_RECALL > near_duplicates.found_share(distant, 0.8, 4)
-    assert near_duplicates.found_share(distant, 0.8, 3) > near_duplicates.TARGET_RECALL
-    assert near_duplicates.found_share(close.limit(0), 0.8, 4) == 0
+    recall = near_duplicates.expected_recall
+    assert recall(close, 0.8, 3, 4) > near_duplicates.TARGET_RECALL > recall(distant, 0.8, 3, 4)
+    assert recall(distant, 0.8, 3, 3) > near_duplicates.TARGET_RECALL
+    assert recall(close.unionByName(distant), 0.8, 3, 4) < near_duplicates.TARGET_RECALL
+    assert recall(close.limit(0), 0.8, 3, 4) == 0
 
 
 def test_texts_meet_past_unlike_ones():
