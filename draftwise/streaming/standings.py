@@ -10,6 +10,8 @@ from draftwise.plans.datasets import pro_matches_from
 from draftwise.sources.versioned import VersionedTable, newest
 
 STANDING_KEYS = ["league", "teamname"]
+#: Micro-batches between two compactions of the game table.
+COMPACT_EVERY = 50
 
 
 def pro_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -88,6 +90,8 @@ def start_league_standings(
             old_standings = table.read(prev_table) if prev_table is not None else None
             table.write(merge_standings(old_standings, delta), target)
             games.write(new, target)
+            if target % COMPACT_EVERY == 0:
+                games.compact()
         finally:
             new.unpersist()
 
