@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from draftwise.plans import advice, datasets, quality, stats
+from draftwise.plans import advice, datasets, examples, quality, stats
 from tests.conftest import tables_dir
 
 
@@ -37,3 +37,10 @@ def test_professional_matches_shuffle_once_and_prune_the_scan(spark):
     assert "PushedFilters: [IsNotNull(gameid)" in scan
     read = re.search(r"ReadSchema: struct<([^>]*)", scan).group(1)
     assert "playername" not in read and "ban1" not in read
+
+
+def test_epoch_orders_are_computed_after_the_shuffle(spark):
+    train = spark.createDataFrame([("g1", "L"), ("g2", "L")], "gameid string, league string")
+    plan = examples.epoch_batches_from(train, epochs=3)._jdf.queryExecution().optimizedPlan().toString()
+    ordered, shuffled = plan.split("RepartitionByExpression", 1)
+    assert "unhex(md5(" in ordered and "unhex(md5(" not in shuffled.split("Aggregate", 1)[0]
