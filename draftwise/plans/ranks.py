@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftwise.operators.encode import in_vocabulary, normalize_aliases
@@ -16,23 +16,24 @@ POINTS_STEP = 200
 def points_at(rows: DataFrame, readings: DataFrame, at: str = "gameCreation") -> DataFrame:
     """Adds ``points``: the player's latest league points read at or before ``at``; null without any.
 
-    A player's readings form one array, bounded by how often their points were read. So the rows of
-    a player who plays very often need not come together in one task: the join may split them.
+    A player's games and readings go through one window in order of time, so the work grows with their
+    number, not with games times readings. Rows without a player find no readings and are spread by time.
     """
-    known = readings.where(F.col("leaguePoints").isNotNull() & F.col("summonerName").isNotNull())
-    history = known.groupBy("region", "summonerName").agg(
-        F.collect_set(F.struct("taken_at", "leaguePoints")).alias("_readings")
-    )
-    earlier = F.array_max(F.filter("_readings", lambda r: r["taken_at"] <= F.col(at)))
-    joined = rows.join(history, ["region", "summonerName"], "left")
-    return joined.withColumn("points", earlier["leaguePoints"]).drop("_readings")
+    known = readings.where("leaguePoints is not null and region is not null and summonerName is not null and taken_at is not null")
+    known = known.select("region", "summonerName", F.col("taken_at").alias(at), F.col("leaguePoints").alias("_read"), F.lit(False).alias("_game"))
+    both = rows.withColumn("_game", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    nobody = F.when(F.col("summonerName").isNull(), F.col(at))
+    in_time = Window.partitionBy("region", "summonerName", nobody).orderBy(at, "_game", "_read")
+    points = F.last("_read", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("points", points).where("_game").drop("_game", "_read")
 
 
 def ladder_rank_stats(spark: SparkSession, root: str, step: int = POINTS_STEP) -> DataFrame:
     """Games and win rate of every ladder champion per region, tier, range of ``step`` points and month."""
     tables = [read_table(spark, root, t) for t in ("ladder_player_rows", "champion_vocab", "champion_aliases", "ladder_ranks")]
     raw, vocab, aliases, readings = tables
-    rows = latest_rows(raw).where(F.col("result").isNotNull())
+    used = ("matchID", "participantId", "region", "summonerName", "tier", "champion", "result", "gameCreation", "ingested_at")
+    rows = latest_rows(raw.select(*used)).where(F.col("result").isNotNull())
     rows = points_at(in_vocabulary(normalize_aliases(rows, aliases), vocab), readings)
     keys = [
         "region", "tier", (F.floor(F.col("points") / step) * step).cast("int").alias("points_from"),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from draftwise.plans import advice, datasets, examples, quality, stats
+from draftwise.plans import advice, datasets, examples, quality, ranks, stats
 from tests.conftest import tables_dir
 
 
@@ -44,3 +44,14 @@ def test_epoch_orders_are_computed_after_the_shuffle(spark):
     plan = examples.epoch_batches_from(train, epochs=3)._jdf.queryExecution().optimizedPlan().toString()
     ordered, shuffled = plan.split("RepartitionByExpression", 1)
     assert "unhex(md5(" in ordered and "unhex(md5(" not in shuffled.split("Aggregate", 1)[0]
+
+
+def test_a_players_games_are_not_compared_with_every_reading(spark):
+    rows = spark.createDataFrame([("kr", "a", 3), ("kr", "a", 5), ("kr", "a", 1), ("kr", None, 9)], "region string, summonerName string, gameCreation int")
+    readings = spark.createDataFrame(
+        [("kr", "a", 3, 30), ("kr", "a", 4, None), ("kr", "a", 2, 20), ("kr", "a", 9, 90), ("eu", "a", 1, 10)],
+        "region string, summonerName string, taken_at int, leaguePoints int",
+    )
+    found = ranks.points_at(rows, readings)
+    assert sorted(map(tuple, found.collect()), key=str) == [("kr", "a", 1, None), ("kr", "a", 3, 30), ("kr", "a", 5, 30), ("kr", None, 9, None)]
+    assert "collect_set" not in _plan(found) and "Join" not in _plan(found)
