@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +43,26 @@ def best_cut(games: np.ndarray, picks: np.ndarray) -> list[int]:
     return cuts[::-1]
 
 
-def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        out = []
-        for server, champion, days in zip(frame["server_id"], frame["champion"], frame["days"], strict=True):
-            day, games, picks = zip(*((d["day"], d["games"], d["picks"]) for d in days), strict=True)
-            games, picks = np.array(games), np.array(picks)
-            cuts = [*best_cut(games, picks), len(games)]
-            for number, (first, end) in enumerate(zip(cuts, cuts[1:], strict=False), start=1):
-                out.append((server, champion, number, day[first], day[end - 1], int(games[first:end].sum()), int(picks[first:end].sum())))
-        yield pd.DataFrame(out, columns=["server_id", "champion", "segment", "first_day", "last_day", "games", "picks"])
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of every series; days stay in flat arrays, a few bytes each."""
+    for batch in batches:
+        days = batch.column(2)
+        edges, (day, games, picks) = days.offsets.to_numpy(), days.values.flatten()
+        games, picks = (x.to_numpy().astype(np.int64) for x in (games, picks))
+        series, number, first, last = [], [], [], []
+        for place, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
+            cuts = np.array([*best_cut(games[start:end], picks[start:end]), end - start]) + start
+            series += [place] * (len(cuts) - 1)
+            number += range(1, len(cuts))
+            first += cuts[:-1].tolist()
+            last += (cuts[1:] - 1).tolist()
+        sums = [np.concatenate([[0], np.cumsum(x)]) for x in (games, picks)]
+        starts, ends = np.array(first, np.int64), np.array(last, np.int64) + 1
+        columns = [
+            *(batch.column(i).take(pa.array(series, pa.int64())) for i in (0, 1)), pa.array(number, pa.int32()),
+            *(day.take(pa.array(x, pa.int64())) for x in (first, last)), *(pa.array(x[ends] - x[starts]) for x in sums),
+        ]
+        yield pa.record_batch(columns, names=["server_id", "champion", "segment", "first_day", "last_day", "games", "picks"])
 
 
 def popularity_segments(daily: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def popularity_segments(daily: DataFrame) -> DataFrame:
     usable = daily.where("games > 0 and picks between 0 and games and day is not null")
     series = usable.groupBy("server_id", "champion").agg(F.array_sort(F.collect_set(F.struct("day", "games", "picks"))).alias("days"))
     kinds = {c: daily.schema[c].dataType.simpleString() for c in ("server_id", "champion")}
-    found = series.mapInPandas(
+    found = series.mapInArrow(
         _segments,
         f"server_id {kinds['server_id']}, champion {kinds['champion']}, segment int, first_day date, last_day date, games bigint, picks bigint",
     )

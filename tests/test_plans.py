@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from draftwise.plans import advice, datasets, examples, quality, ranks, stats
+from draftwise.plans import advice, datasets, examples, quality, ranks, stats, trends
 from tests.conftest import tables_dir
 
 
@@ -55,3 +55,8 @@ def test_a_players_games_are_not_compared_with_every_reading(spark):
     found = ranks.points_at(rows, readings)
     assert sorted(map(tuple, found.collect()), key=str) == [("kr", "a", 1, None), ("kr", "a", 3, 30), ("kr", "a", 5, 30), ("kr", None, 9, None)]
     assert "collect_set" not in _plan(found) and "Join" not in _plan(found)
+
+
+def test_daily_series_reach_python_as_flat_arrays(spark):
+    plan = _plan(trends.trend_breaks(spark, tables_dir("sf0.001")))
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
