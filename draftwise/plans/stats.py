@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from draftwise.operators.encode import in_vocabulary, normalize_aliases
 from draftwise.operators.ladder import latest_rows
-from draftwise.operators.models import collect_bounded
-from draftwise.operators.picks import game_bans, picked_champions, pro_picks, team_bans
+from draftwise.operators.picks import ban_slots, presence_counts, pro_picks, vocabulary_names
 from draftwise.plans.datasets import PRO_MATCHES_SQL, pro_matches
 from draftwise.sources.tables import read_table
 
@@ -39,28 +38,10 @@ def champion_win_rates(spark: SparkSession, root: str) -> DataFrame:
     return _win_stats(pro_picks(raw, vocab), ["champion"])
 
 
-def _pick_ban_presence(raw: DataFrame, vocab: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Per champion: games with a pick, with a ban, and with either.
-
-    ``groups`` (gameid and one more column) counts them per group of games.
-    """
-    picks = picked_champions(raw, vocab).select("gameid", "champion", F.lit(1).alias("p"), F.lit(0).alias("b"))
-    bans = game_bans(raw, vocab).select("gameid", "champion", F.lit(0).alias("p"), F.lit(1).alias("b"))
-    per_game = picks.unionByName(bans).groupBy("gameid", "champion").agg(F.max("p").alias("p"), F.max("b").alias("b"))
-    keys = [] if groups is None else [c for c in groups.columns if c != "gameid"]
-    if groups is not None:
-        per_game = per_game.join(groups, "gameid")
-    return per_game.groupBy(*keys, "champion").agg(
-        F.sum("p").cast("bigint").alias("picks"),
-        F.sum("b").cast("bigint").alias("bans"),
-        F.count(F.lit(1)).alias("presence"),
-    )
-
-
 def champion_pick_ban_rates(spark: SparkSession, root: str) -> DataFrame:
     """Pick, ban and presence counts and rates of every vocabulary champion."""
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    counts = _pick_ban_presence(raw, vocab)
+    counts = presence_counts(raw, vocab)
     full = vocab.select("champion").join(counts, "champion", "left").na.fill(0, ["picks", "bans", "presence"])
     full = full.withColumn("_games", raw.agg(F.countDistinct("gameid")).scalar())
     return full.select(
@@ -77,7 +58,7 @@ def champion_pick_ban_rates(spark: SparkSession, root: str) -> DataFrame:
 def ban_priority(spark: SparkSession, root: str) -> DataFrame:
     """Share of each champion's team bans made in each of the five ban slots."""
     raw, vocab = _tables(spark, root, "pro_player_rows", "champion_vocab")
-    counts = team_bans(raw, vocab).groupBy("champion", "slot").agg(F.count(F.lit(1)).alias("bans"))
+    counts = ban_slots(raw, vocab)
     total = F.sum("bans").over(Window.partitionBy("champion"))
     return counts.select("champion", F.col("slot").cast("int").alias("slot"), "bans", (F.col("bans") / total).alias("share"))
 
@@ -135,9 +116,8 @@ def patch_meta_shift(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     patches = raw.where(F.col("patch").isNotNull()).select("gameid", "patch").distinct()
     games = patches.groupBy("patch").agg(F.count(F.lit(1)).alias("_games"))
     games = games.withColumn("_order", patch_order(F.col("patch")))
-    presence = _pick_ban_presence(raw, vocab, patches).select("patch", "champion", "presence")
-    names = [r.champion for r in collect_bounded(vocab.select("champion").distinct(), 100_000, "vocabulary")]
-    grid = games.select("patch", "_order", "_games", F.explode(F.lit(sorted(names))).alias("champion"))
+    presence = presence_counts(raw, vocab, patches).select("patch", "champion", "presence")
+    grid = games.select("patch", "_order", "_games", F.explode(F.lit(vocabulary_names(vocab))).alias("champion"))
     cur = grid.join(presence, ["patch", "champion"], "left").na.fill(0, ["presence"])
     cur = cur.withColumn("rate", F.col("presence") / F.col("_games"))
     by_champion = Window.partitionBy("champion").orderBy("_order", "patch")

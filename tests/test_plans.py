@@ -60,3 +60,7 @@ def test_a_players_games_are_not_compared_with_every_reading(spark):
 def test_daily_series_reach_python_as_flat_arrays(spark):
     plan = _plan(trends.trend_breaks(spark, tables_dir("sf0.001")))
     assert "MapInArrow" in plan and "MapInPandas" not in plan
+
+
+def test_a_game_is_one_row_while_its_picks_and_bans_are_counted(spark):
+    assert "Generate" not in _plan(stats.champion_pick_ban_rates(spark, tables_dir("sf0.001")))
