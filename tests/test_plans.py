@@ -64,3 +64,8 @@ def test_daily_series_reach_python_as_flat_arrays(spark):
 
 def test_a_game_is_one_row_while_its_picks_and_bans_are_counted(spark):
     assert "Generate" not in _plan(stats.champion_pick_ban_rates(spark, tables_dir("sf0.001")))
+
+
+def test_patch_presence_keeps_one_row_per_game(spark):
+    plan = _plan(stats.patch_meta_shift(spark, tables_dir("sf0.001")))
+    assert "bit_or" in plan and "explode(array(ban1" not in plan
