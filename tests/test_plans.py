@@ -69,3 +69,7 @@ def test_a_game_is_one_row_while_its_picks_and_bans_are_counted(spark):
 def test_patch_presence_keeps_one_row_per_game(spark):
     plan = _plan(stats.patch_meta_shift(spark, tables_dir("sf0.001")))
     assert "bit_or" in plan and "explode(array(ban1" not in plan
+
+
+def test_team_bans_are_found_without_a_sort(spark):
+    assert "SortAggregate" not in _plan(stats.ban_priority(spark, tables_dir("sf0.001")))
