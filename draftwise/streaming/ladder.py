@@ -55,13 +55,18 @@ def _start(stream: DataFrame, sink, checkpoint: str, trigger):
 # ---------------------------------------------------------------- first arrival of each participant row
 
 
+def _first_rows(rows: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
+    """The first row per participant; the keys are shuffled once, not again inside the row."""
+    first = F.min_by(F.struct(*(c for c in columns if c not in _KEYS)), F.struct(*order)).alias("r")
+    return rows.groupBy(*_KEYS).agg(first).select(*(c if c in _KEYS else f"r.{c}" for c in columns))
+
+
 def start_dedupe(stream: DataFrame, out_path: str, checkpoint: str, trigger=None):
     """Write each micro-batch's first row per (matchID, participantId)."""
     columns = stream.columns
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*columns), F.struct("ingested_at")).alias("r")
-        write_batch(batch.groupBy(*_KEYS).agg(first).select("r.*"), out_path, batch_id)
+        write_batch(_first_rows(batch, columns, ["ingested_at"]), out_path, batch_id)
 
     return _start(stream, sink, checkpoint, trigger)
 
@@ -70,8 +75,7 @@ def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
     """One row per (matchID, participantId): its first arrival."""
     rows = read_all(spark, out_path)
     columns = [c for c in rows.columns if c != BATCH_COLUMN]
-    first = F.min_by(F.struct(*columns), F.struct("ingested_at", BATCH_COLUMN)).alias("r")
-    return rows.groupBy(*_KEYS).agg(first).select("r.*")
+    return _first_rows(rows, columns, ["ingested_at", BATCH_COLUMN])
 
 
 # ---------------------------------------------------------------- champion win rates

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from draftwise.plans import advice, datasets, examples, quality, ranks, stats, trends
+from draftwise.streaming import ladder as streams
 from tests.conftest import tables_dir
 
 
@@ -73,3 +74,11 @@ def test_patch_presence_keeps_one_row_per_game(spark):
 
 def test_team_bans_are_found_without_a_sort(spark):
     assert "SortAggregate" not in _plan(stats.ban_priority(spark, tables_dir("sf0.001")))
+
+
+def test_participant_keys_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("m", 1, "x", 5)], "matchID string, participantId int, champion string, ingested_at int")
+    first = streams._first_rows(rows, rows.columns, ["ingested_at"])
+    assert first.columns == rows.columns and [tuple(r) for r in first.collect()] == [("m", 1, "x", 5)]
+    for plan in (_plan(first), _plan(quality.dedupe_ladder_rows(spark, tables_dir("sf0.001")))):
+        assert re.search(r"m(in|ax)_by\(", plan) and not re.search(r"struct\(matchID", plan)
