@@ -119,7 +119,9 @@ def strengths_of(matches: DataFrame, vocab: DataFrame) -> DataFrame:
     The row without a champion is Blue's side: all matches, and the factor of playing on it.
     """
     spark, names = matches.sparkSession, _champions(vocab)
-    used = full_matches(matches).withColumn("first_model", F.lit(0))
+    path = scratch_path(spark, "full-matches")
+    full_matches(matches).select("Blue_champions", "Red_champions", "result_binary").write.parquet(path)
+    used = spark.read.parquet(path).withColumn("first_model", F.lit(0))
     fitted = np.exp(fit_strengths(used, max(names) + 1)[0])
     factors = [(None, None, float(fitted[0])), *((i, name, float(fitted[i + 1])) for i, name in names.items())]
     table = spark.createDataFrame(factors, "idx int, champion string, odds_factor double")

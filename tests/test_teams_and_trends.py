@@ -42,6 +42,13 @@ def _vocab(spark, n=15):
     return spark.createDataFrame([(i, f"c{i:02}") for i in range(n)], "champion_idx int, champion string")
 
 
+def test_matches_are_assembled_once_for_strengths_and_games(spark, tmp_path):
+    _matches(spark, 200, 5)[2].write.parquet(str(tmp_path / "matches"))
+    matches = spark.read.parquet(str(tmp_path / "matches"))
+    result = strength.strengths_of(matches, _vocab(spark))
+    assert matches.inputFiles() and not set(matches.inputFiles()) & set(result.inputFiles())
+
+
 def test_planted_strengths_are_recovered_at_the_minimum(spark):
     rows, hidden, matches = _matches(spark, 4000, 1)
     got = {r.champion: r for r in strength.strengths_of(matches, _vocab(spark)).collect()}
