@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from draftwise.operators.encode import in_vocabulary, normalize_aliases
 from draftwise.operators.ladder import latest_rows
-from draftwise.operators.matches import assemble_matches
+from draftwise.operators.matches import game_sheets, pair_sides
 from draftwise.plans.datasets import ladder_rows_as_common
 from draftwise.plans.scoring import synergy_score_column
 from draftwise.session import ship_package
@@ -135,16 +135,17 @@ def start_ladder_matches(
     rows = rows.select(*_CURRENT, F.to_date("gameCreation").alias("day"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_rows(batch, _KEYS), f"{out_path}/rows", batch_id, "day")
+        # A day's rows go to few tasks, so that a batch over many days does not leave a file per task and day.
+        write_batch(latest_rows(batch, _KEYS).hint("rebalance", "day"), f"{out_path}/rows", batch_id, "day")
         new = read_all(spark, f"{out_path}/rows").where(F.col(BATCH_COLUMN) == batch_id)
         days = [r.day for r in new.select("day").distinct().collect()]  # one row per day of play
         so_far = read_all(spark, f"{out_path}/rows").where(F.col("day").isin(days) & (F.col(BATCH_COLUMN) <= batch_id))
         touched = so_far.join(new.select("matchID").distinct(), "matchID", "left_semi")
         current = latest_rows(touched.select(*_CURRENT), _KEYS)
         s = score("Blue_champions", "Red_champions")
-        matches = assemble_matches(ladder_rows_as_common(current, vocab, aliases, league_tag))
-        regions = current.groupBy(F.col("matchID").alias("gameid")).agg(F.max("region").alias("region"))
-        out = regions.join(matches.withColumn("logit", s["blue_score"] - s["red_score"]), "gameid", "left").select(
+        common = ladder_rows_as_common(current, vocab, aliases, league_tag, keep_region=True)
+        games = pair_sides(game_sheets(common, [F.max("region").alias("region")]), ["region"], keep_unpaired=True)
+        out = games.withColumn("logit", F.when(F.col("result").isNotNull(), s["blue_score"] - s["red_score"])).select(
             "gameid",
             "region",
             "league",

@@ -107,3 +107,24 @@ def test_a_row_that_is_weeks_late_completes_its_game(spark, tmp_path, lookups):
     first, ckpt = str(tmp_path / "first"), str(tmp_path / "first-ckpt")
     L.start_dedupe(L.ladder_stream(spark, landing, schema), first, ckpt).awaitTermination()
     assert L.read_dedupe(spark, first).count() == 20
+
+
+def test_a_batch_over_many_days_leaves_one_file_per_day(spark, tmp_path, lookups):
+    vocab, aliases, vectors = lookups
+    days = [T0 + dt.timedelta(days=k) for k in range(6)]
+    champions = [f"c{i}" for i in range(10)]
+    games = [_game(f"KRM_{k}_{n}", champions, True, day, day) for k, day in enumerate(days) for n in range(5)]
+    games.append(_game("KRM_unknown", ["nobody", *champions[1:]], True, T0))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, landing, [[row for game in games for row in game]])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with partitions too large to merge
+    try:
+        stream = L.ladder_stream(spark, landing, schema)
+        L.start_ladder_matches(stream, vocab, aliases, vectors, out, str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [len(list(day.glob("*.parquet"))) for day in (tmp_path / "out/rows/batch_id=0").glob("day=*")] == [1] * 6
+    assert L.read_ladder_matches(spark, out).count() == 30
+    marked = spark.read.parquet(f"{out}/matches").where("deleted").select("gameid", "region", "logit").collect()
+    assert [tuple(r) for r in marked] == [("KRM_unknown", "kr", None)]
